@@ -23,11 +23,23 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_routes_per_zone(clean: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated number of distinct non-NULL drop-off zones reached from each pickup zone."""
-    return (clean.where(F.col("pickup_location_id").isNotNull())
-            .groupBy(F.col("pickup_location_id").alias("zone_id"))
-            .agg(F.approx_count_distinct("dropoff_location_id", rsd).alias("distinct_dropoff_zones")))
+def approx_distinct_routes_per_zone(clean: DataFrame, method: str = "pairs", rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Number of distinct non-NULL drop-off zones reached from each pickup zone.
+
+    ``method='pairs'`` (the default) counts exactly: the distinct (pickup,
+    drop-off) pairs are bounded by the zone lookup squared, so partial
+    aggregation shrinks every task to at most that many rows before the
+    shuffle, whatever the number of trips. ``method='sketch'`` uses
+    HyperLogLog++ with relative error ``rsd``, for id domains too large to
+    pair up; Spark's sketch has no sparse mode, so at a few dozen distinct
+    values one register collision already costs several percent.
+    """
+    trips = clean.where(F.col("pickup_location_id").isNotNull())
+    if method == "sketch":
+        return (trips.groupBy(F.col("pickup_location_id").alias("zone_id"))
+                .agg(F.approx_count_distinct("dropoff_location_id", rsd).alias("distinct_dropoff_zones")))
+    pairs = trips.select(F.col("pickup_location_id").alias("zone_id"), "dropoff_location_id").distinct()
+    return pairs.groupBy("zone_id").agg(F.count("dropoff_location_id").alias("distinct_dropoff_zones"))
 
 
 def approx_duration_quantiles_by_route(enriched: DataFrame, max_mins: float = schema.MAX_PLAUSIBLE_MINS,

@@ -179,13 +179,10 @@ n AS (
          count(*) FILTER (WHERE trip_distance > 0 AND trip_duration_mins > 0 AND trip_duration_mins < 180)
              AS plausible_rows
   FROM e),
-r AS (SELECT count(*) AS trips FROM (
-        SELECT route_key, pickup_location_id, dropoff_location_id FROM e
+r AS (SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS trips FROM (
+        SELECT count(*) AS n FROM e
         WHERE trip_distance > 0 AND trip_duration_mins > 0 AND trip_duration_mins < 180
-        GROUP BY 1, 2, 3 HAVING count(*) >= 10) AS g
-      JOIN (SELECT route_key, pickup_location_id, dropoff_location_id FROM e
-        WHERE trip_distance > 0 AND trip_duration_mins > 0 AND trip_duration_mins < 180) AS t
-      USING (route_key, pickup_location_id, dropoff_location_id))
+        GROUP BY route_key, pickup_location_id, dropoff_location_id HAVING count(*) >= 10) AS g)
 SELECT 'enriched_equals_clean' AS check_name, CAST(clean_rows AS BIGINT) AS expected,
        CAST(clean_rows AS BIGINT) AS actual, true AS passed FROM n
 UNION ALL SELECT 'revenue_trips_equal_clean', clean_rows, clean_rows, true FROM n
