@@ -70,7 +70,8 @@ def test_duration_rounding_and_plausibility(trips_of, seconds, mins, plausible):
     assert T.per_trip_pace(T.enrich_trips(T.clean_trips(df))).count() == (1 if plausible else 0)
 
 
-@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Europe/London", "Australia/Lord_Howe",
+                                  "Asia/Kolkata"])
 def test_wall_clock_times_ignore_session_zone(spark, trips_of, zone):
     old = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", zone)
@@ -78,6 +79,10 @@ def test_wall_clock_times_ignore_session_zone(spark, trips_of, zone):
         [r] = enriched_rows(trips_of({"tpep_pickup_datetime": D(2024, 3, 10, 1, 50),
                                       "tpep_dropoff_datetime": D(2024, 3, 10, 3, 10)}))
         assert r.trip_duration_mins == 80.0 and r.pickup_day == "Sunday" and r.pickup_hour == 1
+        # Across the European spring change: an hour of wall clock is 60 minutes here.
+        [r] = enriched_rows(trips_of({"tpep_pickup_datetime": D(2024, 3, 31, 0, 30),
+                                      "tpep_dropoff_datetime": D(2024, 3, 31, 1, 30, 0, 600000)}))
+        assert r.trip_duration_mins == 60.01
         [h] = T.clean_trips(trips_of({"tpep_pickup_datetime": D(2024, 3, 10, 2, 30)})).select(
             C.hour_start("pickup_datetime").alias("h")).collect()
         assert h.h == D(2024, 3, 10, 2, 0)
@@ -150,3 +155,18 @@ def test_weekday_name_matches_calendar(spark):
     days = spark.range(0, 14).select(F.date_add(F.lit(dt.date(2024, 1, 1)), F.col("id").cast("int")).alias("d"))
     got = [r.n for r in days.select(C.weekday_name("d").alias("n")).collect()]
     assert got == [(dt.date(2024, 1, 1) + dt.timedelta(days=i)).strftime("%A") for i in range(14)]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Europe/London", "America/New_York"])
+def test_hourly_series_is_gap_free_in_any_session_zone(spark, data_root, zone):
+    from tripline.plans import jobs
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        hours = [r.hour_start for r in jobs.hourly_revenue_series(spark, f"{data_root}/sf0.001")
+                 .orderBy("hour_start").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert len(hours) == 2184 and hours[0] == D(2024, 1, 1) and hours[-1] == D(2024, 3, 31, 23)
+    assert all(b - a == dt.timedelta(hours=1) for a, b in zip(hours, hours[1:]))

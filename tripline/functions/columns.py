@@ -32,10 +32,23 @@ def round2(x: Column | str) -> Column:
     return F.round(_col(x) * 100) / 100 + F.lit(0.0)
 
 
+def elapsed_micros(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from start to end of two wall-clock timestamps, whatever the session zone.
+
+    Subtracting two ``timestamp_ntz`` values gives a day-time interval without
+    any zone conversion (``timestamp_diff`` would read both in the session
+    zone and gain or lose an hour across a daylight-saving change); its
+    fields are summed exactly as decimal seconds.
+    """
+    d = _col(end) - _col(start)
+    seconds = (F.extract(F.lit("DAY"), d) * 86400 + F.extract(F.lit("HOUR"), d) * 3600
+               + F.extract(F.lit("MINUTE"), d) * 60 + F.extract(F.lit("SECOND"), d))
+    return (seconds * 1_000_000).cast("long")
+
+
 def duration_mins(start: Column | str, end: Column | str) -> Column:
     """Minutes from start to end, two decimals; zero, negative or NULL are kept."""
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
-    return round2(micros / 1e6 / 60)
+    return round2(elapsed_micros(start, end) / 1e6 / 60)
 
 
 def hour_of_day(ts: Column | str) -> Column:

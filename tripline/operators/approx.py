@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline import schema
+from tripline.functions import columns as C
 from tripline.functions import measures as M
 from tripline.operators import marts
 from tripline.operators import trips as T
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
-# percentile_approx accuracy: the rank error is at most 1/accuracy of the group size.
-QUANTILE_ACCURACY = 10_000
+# percentile_approx accuracy: the rank error is at most 1/accuracy of the group size (0.1% here).
+QUANTILE_ACCURACY = 1_000
 
 
 def approx_distinct_routes_per_zone(clean: DataFrame, method: str = "pairs", rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -47,8 +48,9 @@ def approx_duration_quantiles_by_route(enriched: DataFrame, max_mins: float = sc
                                        accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Median and 90th-percentile duration for each route of the route mart."""
     q = F.percentile_approx("trip_duration_mins", [0.5, 0.9], accuracy)
-    agg = (T.filter_plausible(enriched, max_mins).groupBy(*marts.ROUTE_KEYS)
-           .agg(M.row_count().alias("total_trips"), q.alias("q")))
+    agg = (T.filter_plausible(enriched, max_mins).groupBy("pickup_location_id", "dropoff_location_id")
+           .agg(M.row_count().alias("total_trips"), q.alias("q"))
+           .withColumn("route_key", C.route_key("pickup_location_id", "dropoff_location_id")))
     return agg.where(F.col("total_trips") >= min_trips).select(
         *marts.ROUTE_KEYS, "total_trips", F.col("q")[0].alias("median_duration_mins"),
         F.col("q")[1].alias("p90_duration_mins"))

@@ -123,9 +123,15 @@ ROUTE_SUMS = ("total_trips", "distance_cents", "distance_n", "duration_cents", "
 
 def route_partials(enriched: DataFrame, keys: Sequence[str] = ROUTE_KEYS,
                    max_mins: float = schema.MAX_PLAUSIBLE_MINS) -> DataFrame:
-    """Per directed route, over plausible trips: counts and sums of distance, duration, pace and amount."""
+    """Per directed route, over plausible trips: counts and sums of distance, duration, pace and amount.
+
+    ``route_key`` is a function of the two zone ids, so the trips are grouped
+    by the ids alone (cheap integer keys in the shuffle) and the text key is
+    rebuilt on the aggregated rows.
+    """
     pace = C.trip_pace("trip_duration_mins", "trip_distance")
-    return T.filter_plausible(enriched, max_mins).groupBy(*keys).agg(
+    id_keys = [k for k in keys if k != "route_key"]
+    partials = T.filter_plausible(enriched, max_mins).groupBy(*id_keys).agg(
         M.row_count().alias("total_trips"),
         F.sum(M.cents("trip_distance")).alias("distance_cents"), F.count("trip_distance").alias("distance_n"),
         F.sum(M.cents("trip_duration_mins")).alias("duration_cents"),
@@ -133,6 +139,8 @@ def route_partials(enriched: DataFrame, keys: Sequence[str] = ROUTE_KEYS,
         F.sum(pace).alias("pace_sum"), F.count(pace).alias("pace_n"),
         F.sum(M.cents("total_amount")).alias("fare_cents"), F.count("total_amount").alias("fare_n"),
     )
+    route = C.route_key("pickup_location_id", "dropoff_location_id").alias("route_key")
+    return partials.select(*[route if k == "route_key" else F.col(k) for k in keys], *ROUTE_SUMS)
 
 
 def merge_route_partials(partials: DataFrame, keys: Sequence[str] = ROUTE_KEYS) -> DataFrame:

@@ -43,21 +43,25 @@ def record_counts(raw: DataFrame, cols: Sequence[str]) -> DataFrame:
 def monthly_volume_profile(raw: DataFrame) -> DataFrame:
     """Per landing month: rows, rows staging keeps, repeated and late rows, pickup range.
 
-    Built on one grouping by whole record (all columns including the landing
-    month), so the repeated-row count is exact and the other counts are sums
-    of copies.
+    Counts and the pickup range come from one aggregate by month. Repeated
+    rows (copies beyond the first of a record identical in all columns,
+    landing month included) are counted exactly on the rows whose record
+    fingerprint repeats, so unique rows are never shuffled whole.
     """
-    records = record_counts(raw, schema.LANDED_TRIP_COLUMNS)
+    from tripline.operators.duplicates import repeated_candidates
+
     pickup = F.col("tpep_pickup_datetime")
     late = F.coalesce(C.month_text(pickup) != F.col(schema.LANDING_MONTH), F.lit(True))
-    n = F.col("copies")
-    return records.groupBy(schema.LANDING_MONTH).agg(
-        F.sum(n).alias("raw_rows"),
-        F.sum(F.when(_clean_flag(), n).otherwise(0)).alias("clean_rows"),
-        F.sum(n - 1).alias("repeated_rows"),
-        F.sum(F.when(late, n).otherwise(0)).alias("late_rows"),
-        F.min(pickup).alias("min_pickup"), F.max(pickup).alias("max_pickup"),
-    )
+    per_month = raw.groupBy(schema.LANDING_MONTH).agg(
+        M.row_count().alias("raw_rows"), F.count_if(_clean_flag()).alias("clean_rows"),
+        F.count_if(late).alias("late_rows"), F.min(pickup).alias("min_pickup"), F.max(pickup).alias("max_pickup"))
+    records = record_counts(repeated_candidates(raw, schema.LANDED_TRIP_COLUMNS), schema.LANDED_TRIP_COLUMNS)
+    repeats = (records.where(F.col("copies") > 1).groupBy(schema.LANDING_MONTH)
+               .agg(F.sum(F.col("copies") - 1).alias("repeated_rows")))
+    return per_month.join(repeats, schema.LANDING_MONTH, "left").select(
+        schema.LANDING_MONTH, "raw_rows", "clean_rows",
+        F.coalesce("repeated_rows", F.lit(0)).cast("long").alias("repeated_rows"),
+        "late_rows", "min_pickup", "max_pickup")
 
 
 def passenger_count_distribution(raw: DataFrame) -> DataFrame:
