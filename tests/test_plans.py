@@ -32,8 +32,8 @@ def test_scan_reads_only_needed_columns(spark, data_root, job, columns):
 
 
 @pytest.mark.parametrize("name", ["revenue_by_zone", "tip_analysis", "route_efficiency", "quality_report",
-                                  "monthly_volume_profile", "duplicate_trips", "revenue_by_borough_hour",
-                                  "approx_pace_quantiles_by_zone", "zone_hour_ranking"])
+                                  "duplicate_trips", "revenue_by_borough_hour", "approx_pace_quantiles_by_zone",
+                                  "zone_hour_ranking", "airport_trip_profile"])
 def test_no_python_evaluation_and_one_scan(spark, data_root, name):
     plan = plan_of(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
@@ -50,3 +50,11 @@ def test_numeric_filters_reach_the_parquet_scan(spark, data_root):
 def test_zone_lookup_is_broadcast_after_a_size_check(spark, data_root):
     plan = plan_of(jobs.revenue_by_borough_hour(spark, f"{data_root}/sf0.001"))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_repeated_rows_are_counted_on_fingerprint_candidates(spark, data_root):
+    # One scan for the per-month counts, one for the rows whose fingerprint repeats (semi-joined with
+    # the checkpointed fingerprints); unique rows are never shuffled whole.
+    plan = plan_of(jobs.monthly_volume_profile(spark, f"{data_root}/sf0.001"))
+    assert plan.count("trip_records.parquet") == 2
+    assert "LeftSemi" in plan and "EvalPython" not in plan

@@ -305,6 +305,18 @@ def unknown_zone_trips(spark: SparkSession, root: str) -> DataFrame:
     return Z.unknown_zone_trips(clean(spark, root), zones(spark, root))
 
 
+def service_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return Z.service_zone_revenue(clean(spark, root), zones(spark, root))
+
+
+def airport_trip_profile(spark: SparkSession, root: str) -> DataFrame:
+    return Z.airport_trip_profile(enriched(spark, root), zones(spark, root))
+
+
+def tip_pct_by_passenger_count(spark: SparkSession, root: str) -> DataFrame:
+    return R.tip_pct_by_passenger_count(enriched(spark, root))
+
+
 # Approximate statistics -----------------------------------------------------
 
 def approx_distinct_routes_per_zone(spark: SparkSession, root: str) -> DataFrame:
