@@ -4,9 +4,21 @@ from __future__ import annotations
 
 import pytest
 
+from tripline.operators import marts
 from tripline.plans import jobs
 
 
+def revenue_plan(spark, root):
+    return marts.revenue_by_zone(jobs.enriched(spark, root))
+
+
+COMPUTED = {
+    "revenue_by_zone": revenue_plan,
+    "tip_analysis": lambda spark, root: marts.tip_analysis(jobs.enriched(spark, root)),
+    "route_efficiency": lambda spark, root: marts.route_efficiency(jobs.enriched(spark, root)),
+}
+
+
 @pytest.fixture(autouse=True)
 def full_metadata(spark):
     old = spark.conf.get("spark.sql.maxMetadataStringLength")
@@ -20,7 +32,7 @@ def plan_of(df) -> str:
 
 
 @pytest.mark.parametrize("job,columns", [
-    (jobs.revenue_by_zone, {"tpep_pickup_datetime", "passenger_count", "trip_distance", "PULocationID",
+    (revenue_plan, {"tpep_pickup_datetime", "passenger_count", "trip_distance", "PULocationID",
                             "fare_amount", "total_amount"}),
     (jobs.quality_report, {"tpep_pickup_datetime", "passenger_count", "trip_distance", "PULocationID",
                            "payment_type", "fare_amount"}),
@@ -35,13 +47,13 @@ def test_scan_reads_only_needed_columns(spark, data_root, job, columns):
                                   "duplicate_trips", "revenue_by_borough_hour", "approx_pace_quantiles_by_zone",
                                   "zone_hour_ranking", "airport_trip_profile"])
 def test_no_python_evaluation_and_one_scan(spark, data_root, name):
-    plan = plan_of(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    plan = plan_of(COMPUTED.get(name, getattr(jobs, name, None))(spark, f"{data_root}/sf0.001"))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert plan.count("trip_records.parquet") == 1
 
 
 def test_numeric_filters_reach_the_parquet_scan(spark, data_root):
-    plan = plan_of(jobs.revenue_by_zone(spark, f"{data_root}/sf0.001"))
+    plan = plan_of(revenue_plan(spark, f"{data_root}/sf0.001"))
     pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
     for f in ("GreaterThan(fare_amount,0.0)", "GreaterThan(trip_distance,0.0)", "GreaterThan(passenger_count,0)"):
         assert f in pushed

@@ -38,26 +38,52 @@ def with_fingerprint(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.withColumns({"_fp1": F.xxhash64(*values), "_fp2": F.hash(*values)})
 
 
-def repeated_candidates(df: DataFrame, cols: Sequence[str],
-                        max_broadcast: int = MAX_BROADCAST_CANDIDATES) -> DataFrame:
-    """Rows of ``df`` that may be repeated over ``cols``; every row of a repeated record is among them.
+def repeated_fingerprints(fp: DataFrame, max_broadcast: int = MAX_BROADCAST_CANDIDATES) -> DataFrame | None:
+    """Fingerprints occurring more than once in ``fp``, checkpointed; None when there are too many to broadcast.
 
-    Fingerprints are counted first - a shuffle of 12 bytes per row instead of
-    the whole row - and only rows whose fingerprint occurs more than once are
-    kept, through a broadcast semi-join. The repeated fingerprints are
-    checkpointed and counted before they are broadcast; beyond
-    ``max_broadcast`` of them every row is returned and the caller's exact
-    grouping does all the work.
+    Counting fingerprints shuffles 12 bytes per row instead of the whole row.
     """
     from tripline.session import checkpoint_root
 
-    fp = with_fingerprint(df, cols)
-    checkpoint_root(df.sparkSession)
+    checkpoint_root(fp.sparkSession)
     repeated = (fp.groupBy("_fp1", "_fp2").agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1).select("_fp1", "_fp2").checkpoint())
     if repeated.limit(max_broadcast + 1).count() > max_broadcast:
+        return None
+    return F.broadcast(repeated)
+
+
+def repeated_candidates(df: DataFrame, cols: Sequence[str],
+                        max_broadcast: int = MAX_BROADCAST_CANDIDATES) -> DataFrame:
+    """Rows of ``df`` that may be repeated over ``cols``; every row of a repeated record is among them.
+
+    Only rows whose fingerprint occurs more than once are kept, through a
+    broadcast semi-join with the checkpointed repeated fingerprints. Beyond
+    ``max_broadcast`` of them every row is returned, and the caller's exact
+    grouping does all the work.
+    """
+    fp = with_fingerprint(df, cols)
+    repeated = repeated_fingerprints(fp, max_broadcast)
+    if repeated is None:
         return df
-    return fp.join(F.broadcast(repeated), ["_fp1", "_fp2"], "left_semi").drop("_fp1", "_fp2")
+    return fp.join(repeated, ["_fp1", "_fp2"], "left_semi").drop("_fp1", "_fp2")
+
+
+def distinct_rows(df: DataFrame, max_broadcast: int = MAX_BROADCAST_CANDIDATES) -> DataFrame:
+    """``df.distinct()`` without shuffling the rows that are certainly unique.
+
+    A row whose fingerprint occurs once has no copy, so it passes through
+    unchanged; only rows with a repeated fingerprint are de-duplicated
+    exactly. Beyond ``max_broadcast`` repeated fingerprints this falls back
+    to a plain ``distinct``.
+    """
+    fp = with_fingerprint(df, df.columns)
+    repeated = repeated_fingerprints(fp, max_broadcast)
+    if repeated is None:
+        return df.distinct()
+    unique = fp.join(repeated, ["_fp1", "_fp2"], "left_anti").drop("_fp1", "_fp2")
+    collapsed = fp.join(repeated, ["_fp1", "_fp2"], "left_semi").drop("_fp1", "_fp2").distinct()
+    return unique.unionByName(collapsed)
 
 
 def duplicate_trips(raw: DataFrame) -> DataFrame:
@@ -73,12 +99,12 @@ def deduplicated_trips(raw: DataFrame, start: str = schema.PERIOD_START, end: st
     """Clean trips with exact repeats collapsed to one, whichever monthly file each copy came in.
 
     The staging filter is row-wise and ignores the landing month, so it is
-    applied before the de-duplication: only clean rows are shuffled, and only
-    their 13 staging columns. The derived columns are functions of those, so
-    they are computed after the shuffle on the distinct rows.
+    applied before the de-duplication, on the 13 staging columns only; the
+    derived columns are functions of those and are computed afterwards. Rows
+    whose fingerprint is unique are not shuffled at all (``distinct_rows``).
     """
     kept = raw.where(T.staging_condition(start, end))
-    distinct = T.standardize_columns(kept).distinct()
+    distinct = distinct_rows(T.standardize_columns(kept))
     return T.with_staging_columns(distinct).select(*schema.STAGING_COLUMNS)
 
 

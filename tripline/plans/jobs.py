@@ -26,7 +26,7 @@ from tripline.operators import trips as T
 from tripline.operators import zones as Z
 from tripline.plans import incremental as INC
 from tripline.plans import refresh as RF
-from tripline.session import work_dir
+from tripline.session import warehouse_dir, work_dir
 from tripline.sources import ingest as I
 from tripline.sources import tables as TB
 from tripline.sources import trips as S
@@ -100,8 +100,16 @@ def duplicate_trips(spark: SparkSession, root: str) -> DataFrame:
 
 # Marts ----------------------------------------------------------------------
 
+def stored_mart(spark: SparkSession, name: str, mart: DataFrame) -> DataFrame:
+    """Publish a mart as the new version of its table in the session warehouse and read it back in order."""
+    warehouse = warehouse_dir(spark)
+    TB.publish_table(mart, name, warehouse)
+    return RF.read_mart(spark, name, warehouse)
+
+
 def revenue_by_zone(spark: SparkSession, root: str) -> DataFrame:
-    return MT.revenue_by_zone(enriched(spark, root))
+    """The revenue mart, stored as table fct_revenue_by_zone (replaced whole on each run) and read back."""
+    return stored_mart(spark, "fct_revenue_by_zone", MT.revenue_by_zone(enriched(spark, root)))
 
 
 def revenue_by_zone_for_period(spark: SparkSession, root: str, start: str = "2024-02-01 00:00:00",
@@ -111,7 +119,8 @@ def revenue_by_zone_for_period(spark: SparkSession, root: str, start: str = "202
 
 
 def tip_analysis(spark: SparkSession, root: str) -> DataFrame:
-    return MT.tip_analysis(enriched(spark, root))
+    """The tip mart, stored as table fct_tip_analysis (replaced whole on each run) and read back."""
+    return stored_mart(spark, "fct_tip_analysis", MT.tip_analysis(enriched(spark, root)))
 
 
 def tip_analysis_all_payments(spark: SparkSession, root: str) -> DataFrame:
@@ -119,7 +128,8 @@ def tip_analysis_all_payments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_efficiency(spark: SparkSession, root: str) -> DataFrame:
-    return MT.route_efficiency(enriched(spark, root))
+    """The route mart, stored as table fct_route_efficiency (replaced whole on each run) and read back."""
+    return stored_mart(spark, "fct_route_efficiency", MT.route_efficiency(enriched(spark, root)))
 
 
 def route_efficiency_by_time_of_day(spark: SparkSession, root: str) -> DataFrame:
@@ -158,8 +168,10 @@ def incremental_mart_refresh(spark: SparkSession, root: str,
 
 # Checks ---------------------------------------------------------------------
 
-def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return Q.quality_report(clean(spark, root))
+def quality_report(spark: SparkSession, root: str, fail_on_error: bool = False) -> DataFrame:
+    """The six checks on the staging layer; with ``fail_on_error`` a failed check raises instead."""
+    report = Q.quality_report(clean(spark, root))
+    return Q.raise_on_failure(report) if fail_on_error else report
 
 
 def null_check_counts(spark: SparkSession, root: str) -> DataFrame:

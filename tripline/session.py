@@ -53,6 +53,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return base
 
 
+def warehouse_dir(spark: SparkSession) -> str:
+    """The session's table warehouse: one fixed folder below the shared checkpoint folder.
+
+    Published tables keep their versions here, so republishing a table in a
+    later run replaces it for readers.
+    """
+    return f"{checkpoint_root(spark)}/warehouse"
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
