@@ -103,8 +103,8 @@ def duplicate_trips(spark: SparkSession, root: str) -> DataFrame:
 def stored_mart(spark: SparkSession, name: str, mart: DataFrame) -> DataFrame:
     """Publish a mart as the new version of its table in the session warehouse and read it back in order."""
     warehouse = warehouse_dir(spark)
-    TB.publish_table(mart, name, warehouse)
-    return RF.read_mart(spark, name, warehouse)
+    path = TB.publish_table(mart, name, warehouse)
+    return RF.read_mart(spark, name, warehouse, path)
 
 
 def revenue_by_zone(spark: SparkSession, root: str) -> DataFrame:

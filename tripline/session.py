@@ -41,9 +41,13 @@ def build_session(master: str | None = None, app_name: str = "tripline", shuffle
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, creating a temporary one only in local mode."""
+    """The session's checkpoint folder (as set by ``spark.checkpoint.dir`` or ``setCheckpointDir``).
+
+    Spark gives each application its own subfolder there. Only a local-mode
+    session without any setting gets a new temporary folder.
+    """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     if not sc.master.startswith("local"):
@@ -54,10 +58,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    """The session's table warehouse: one fixed folder below the shared checkpoint folder.
+    """The application's table warehouse: one fixed folder below its checkpoint folder.
 
-    Published tables keep their versions here, so republishing a table in a
-    later run replaces it for readers.
+    Published tables keep their versions here, so republishing a table later
+    in the application replaces it for readers. Pass an explicit warehouse
+    path to the publishing functions for tables that outlive the application.
     """
     return f"{checkpoint_root(spark)}/warehouse"
 

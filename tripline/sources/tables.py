@@ -54,8 +54,8 @@ def publish_table(df: DataFrame, name: str, root: str, partition_by: Sequence[st
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     entry = spark.createDataFrame([(name, version, path, dt.datetime.now())], MANIFEST_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(f"{root}/{MANIFEST}")
-    read_table(spark, name, root).createOrReplaceTempView(name)
+    entry.coalesce(1).write.mode("append").partitionBy("table_name").parquet(f"{root}/{MANIFEST}")
+    spark.read.parquet(path).createOrReplaceTempView(name)
     return path
 
 
@@ -65,14 +65,20 @@ def current_version_path(spark: SparkSession, name: str, root: str) -> str | Non
         manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/{MANIFEST}")
     except AnalysisException:
         return None
+    # The manifest is partitioned by table name, so only this table's entries are read.
     latest = manifest.where(manifest.table_name == name).orderBy(manifest.version.desc()).select("path").limit(1)
     rows = latest.collect()
     return rows[0]["path"] if rows else None
 
 
-def read_table(spark: SparkSession, name: str, root: str, order: Sequence[Column | str] = ()) -> DataFrame:
-    """The current version of a published table; ``order`` restores a row order on read."""
-    path = current_version_path(spark, name, root)
+def read_table(spark: SparkSession, name: str, root: str, order: Sequence[Column | str] = (),
+               path: str | None = None) -> DataFrame:
+    """The current version of a published table; ``order`` restores a row order on read.
+
+    ``path`` reads a known version (as returned by ``publish_table``) without
+    consulting the manifest.
+    """
+    path = path or current_version_path(spark, name, root)
     if path is None:
         raise FileNotFoundError(f"table {name!r} has no committed version under {root}")
     df = spark.read.parquet(path)
