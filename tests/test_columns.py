@@ -170,3 +170,8 @@ def test_hourly_series_is_gap_free_in_any_session_zone(spark, data_root, zone):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert len(hours) == 2184 and hours[0] == D(2024, 1, 1) and hours[-1] == D(2024, 3, 31, 23)
     assert all(b - a == dt.timedelta(hours=1) for a, b in zip(hours, hours[1:]))
+
+
+def test_checked_staging_columns_carry_descriptions(trips_of):
+    fields = {f.name: f.metadata.get("comment") for f in T.clean_trips(trips_of({})).schema.fields}
+    assert fields["pickup_location_id"] == "Taxi zone where trip started" and fields["vendor_id"] is None

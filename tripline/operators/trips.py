@@ -89,10 +89,16 @@ def clean_trips(raw: DataFrame, start: str = schema.PERIOD_START, end: str = sch
     columns to carry along at the end (for example the landing month).
     """
     kept = raw.where(staging_condition(start, end))
-    std = kept.select(*[F.col(old).alias(new) for old, new in schema.STAGING_RENAMES], *[F.col(k) for k in keep])
+    std = kept.select(*[_staging_column(old, new) for old, new in schema.STAGING_RENAMES], *[F.col(k) for k in keep])
     return with_staging_columns(std).select(*schema.STAGING_COLUMNS, *keep)
 
 
+def _staging_column(old: str, new: str) -> Column:
+    # Columns with declared checks carry their description as a schema comment.
+    comment = schema.STAGING_COLUMN_COMMENTS.get(new)
+    return F.col(old).alias(new, metadata={"comment": comment}) if comment else F.col(old).alias(new)
+
+
 def with_enriched_columns(clean: DataFrame) -> DataFrame:
     """Append payment label, time-of-day bucket, tip percentage and route key."""
     return clean.withColumns({

@@ -89,7 +89,7 @@ DEFAULT_MONTHS = ("2024-01", "2024-02", "2024-03")
 PAYMENT_LABELS = {1: "Credit Card", 2: "Cash", 3: "No Charge", 4: "Dispute"}
 UNKNOWN_PAYMENT = "Unknown"
 TIP_PAYMENT_LABELS = ("Credit Card", "Cash")
-# Payment codes the data contract accepts.
+# Payment codes the declared checks accept.
 ACCEPTED_PAYMENT_CODES = (1, 2, 3, 4, 5, 6)
 # Columns of the staging layer that must never be NULL.
 NOT_NULL_COLUMNS = ("pickup_datetime", "pickup_location_id", "fare_amount", "trip_distance", "payment_type")
