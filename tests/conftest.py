@@ -53,6 +53,7 @@ def as_bag(rows) -> list:
     return sorted((tuple(norm(v) for v in r) for r in rows), key=repr)
 
 
+# A made-up trip that the test tables are built from.
 BASE_ROW = {
     "VendorID": 1,
     "tpep_pickup_datetime": dt.datetime(2024, 1, 15, 8, 0, 0),
