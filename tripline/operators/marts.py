@@ -68,12 +68,14 @@ def revenue_from_partials(partials: DataFrame, keys: Sequence[str] = REVENUE_KEY
     )
 
 
-def revenue_by_zone(enriched: DataFrame) -> DataFrame:
+def revenue_by_zone(enriched: DataFrame, sort: bool = True) -> DataFrame:
     """Revenue mart: trips and revenue per pickup zone, hour and weekday, pooled over weeks.
 
-    Largest revenue first; a NULL zone is its own group.
+    Largest revenue first (unsorted with ``sort=False``, as for a table that
+    is sorted when read); a NULL zone is its own group.
     """
-    return sort_by_measure(revenue_from_partials(revenue_partials(enriched)), "total_revenue", REVENUE_KEYS)
+    mart = revenue_from_partials(revenue_partials(enriched))
+    return sort_by_measure(mart, "total_revenue", REVENUE_KEYS) if sort else mart
 
 
 # Tip mart -------------------------------------------------------------------
@@ -106,13 +108,15 @@ def tip_from_partials(partials: DataFrame, keys: Sequence[str] = TIP_KEYS) -> Da
     )
 
 
-def tip_analysis(enriched: DataFrame, labels: Iterable[str] | None = schema.TIP_PAYMENT_LABELS) -> DataFrame:
+def tip_analysis(enriched: DataFrame, labels: Iterable[str] | None = schema.TIP_PAYMENT_LABELS,
+                 sort: bool = True) -> DataFrame:
     """Tip mart: tipping per payment label and time of day, highest mean tip percentage first.
 
     ``labels`` restricts the payment labels (card and cash by default); None keeps all.
     """
     trips = enriched if labels is None else T.filter_payment(enriched, labels)
-    return sort_by_measure(tip_from_partials(tip_partials(trips)), "avg_tip_pct", TIP_KEYS)
+    mart = tip_from_partials(tip_partials(trips))
+    return sort_by_measure(mart, "avg_tip_pct", TIP_KEYS) if sort else mart
 
 
 # Route mart -----------------------------------------------------------------
@@ -163,14 +167,14 @@ def route_from_partials(partials: DataFrame, keys: Sequence[str] = ROUTE_KEYS,
 
 
 def route_efficiency(enriched: DataFrame, max_mins: float = schema.MAX_PLAUSIBLE_MINS,
-                     min_trips: int = schema.MIN_ROUTE_TRIPS) -> DataFrame:
+                     min_trips: int = schema.MIN_ROUTE_TRIPS, sort: bool = True) -> DataFrame:
     """Route mart: directed zone pairs with at least ``min_trips`` plausible trips, slowest pace first.
 
     ``mins_per_mile`` is the mean of each trip's own pace, not a ratio of sums;
     ``avg_fare`` is the mean of total_amount.
     """
-    partials = route_partials(enriched, ROUTE_KEYS, max_mins)
-    return sort_by_measure(route_from_partials(partials, ROUTE_KEYS, min_trips), "mins_per_mile", ROUTE_KEYS)
+    mart = route_from_partials(route_partials(enriched, ROUTE_KEYS, max_mins), ROUTE_KEYS, min_trips)
+    return sort_by_measure(mart, "mins_per_mile", ROUTE_KEYS) if sort else mart
 
 
 def route_efficiency_by_time_of_day(enriched: DataFrame, max_mins: float = schema.MAX_PLAUSIBLE_MINS,

@@ -101,7 +101,10 @@ def duplicate_trips(spark: SparkSession, root: str) -> DataFrame:
 # Marts ----------------------------------------------------------------------
 
 def stored_mart(spark: SparkSession, name: str, mart: DataFrame) -> DataFrame:
-    """Publish a mart as the new version of its table in the session warehouse and read it back in order."""
+    """Publish a mart as the new version of its table in the session warehouse and read it back in order.
+
+    The mart is written unsorted; its order is restored on read.
+    """
     warehouse = warehouse_dir(spark)
     path = TB.publish_table(mart, name, warehouse)
     return RF.read_mart(spark, name, warehouse, path)
@@ -109,7 +112,7 @@ def stored_mart(spark: SparkSession, name: str, mart: DataFrame) -> DataFrame:
 
 def revenue_by_zone(spark: SparkSession, root: str) -> DataFrame:
     """The revenue mart, stored as table fct_revenue_by_zone (replaced whole on each run) and read back."""
-    return stored_mart(spark, "fct_revenue_by_zone", MT.revenue_by_zone(enriched(spark, root)))
+    return stored_mart(spark, "fct_revenue_by_zone", MT.revenue_by_zone(enriched(spark, root), sort=False))
 
 
 def revenue_by_zone_for_period(spark: SparkSession, root: str, start: str = "2024-02-01 00:00:00",
@@ -120,7 +123,7 @@ def revenue_by_zone_for_period(spark: SparkSession, root: str, start: str = "202
 
 def tip_analysis(spark: SparkSession, root: str) -> DataFrame:
     """The tip mart, stored as table fct_tip_analysis (replaced whole on each run) and read back."""
-    return stored_mart(spark, "fct_tip_analysis", MT.tip_analysis(enriched(spark, root)))
+    return stored_mart(spark, "fct_tip_analysis", MT.tip_analysis(enriched(spark, root), sort=False))
 
 
 def tip_analysis_all_payments(spark: SparkSession, root: str) -> DataFrame:
@@ -129,7 +132,7 @@ def tip_analysis_all_payments(spark: SparkSession, root: str) -> DataFrame:
 
 def route_efficiency(spark: SparkSession, root: str) -> DataFrame:
     """The route mart, stored as table fct_route_efficiency (replaced whole on each run) and read back."""
-    return stored_mart(spark, "fct_route_efficiency", MT.route_efficiency(enriched(spark, root)))
+    return stored_mart(spark, "fct_route_efficiency", MT.route_efficiency(enriched(spark, root), sort=False))
 
 
 def route_efficiency_by_time_of_day(spark: SparkSession, root: str) -> DataFrame:

@@ -74,13 +74,10 @@ def _enriched(stream: DataFrame) -> DataFrame:
 
 
 # Each streaming mart: (partials of an enriched stream, finish of the partials into the published table).
+# Published tables are unordered; readers restore the mart's order (see plans.refresh.read_mart).
 STREAM_MARTS: dict[str, tuple[Callable[[DataFrame], DataFrame], Callable[[DataFrame], DataFrame]]] = {
-    "fct_revenue_by_zone": (
-        marts.revenue_partials,
-        lambda p: marts.sort_by_measure(marts.revenue_from_partials(p), "total_revenue", marts.REVENUE_KEYS)),
-    "fct_tip_analysis": (
-        lambda e: marts.tip_partials(T.filter_payment(e)),
-        lambda p: marts.sort_by_measure(marts.tip_from_partials(p), "avg_tip_pct", marts.TIP_KEYS)),
+    "fct_revenue_by_zone": (marts.revenue_partials, marts.revenue_from_partials),
+    "fct_tip_analysis": (lambda e: marts.tip_partials(T.filter_payment(e)), marts.tip_from_partials),
 }
 
 
