@@ -38,12 +38,14 @@ def elapsed_micros(start: Column | str, end: Column | str) -> Column:
     Subtracting two ``timestamp_ntz`` values gives a day-time interval without
     any zone conversion (``timestamp_diff`` would read both in the session
     zone and gain or lose an hour across a daylight-saving change); its
-    fields are summed exactly as decimal seconds.
+    fields are summed exactly in whole microseconds.
     """
     d = _col(end) - _col(start)
-    seconds = (F.extract(F.lit("DAY"), d) * 86400 + F.extract(F.lit("HOUR"), d) * 3600
-               + F.extract(F.lit("MINUTE"), d) * 60 + F.extract(F.lit("SECOND"), d))
-    return (seconds * 1_000_000).cast("long")
+    minutes = (F.extract(F.lit("DAY"), d).cast("long") * 1440 + F.extract(F.lit("HOUR"), d) * 60
+               + F.extract(F.lit("MINUTE"), d))
+    # Seconds with their fraction are a decimal(8,6); scaled to whole microseconds it stays a compact decimal.
+    micros_in_minute = (F.extract(F.lit("SECOND"), d) * 1_000_000).cast("long")
+    return minutes * 60_000_000 + micros_in_minute
 
 
 def duration_mins(start: Column | str, end: Column | str) -> Column:
