@@ -1,0 +1,40 @@
+"""Grouped aggregate functions on small rows the test builds, including NULL and NaN values."""
+
+from __future__ import annotations
+
+import math
+
+from tripline.operators import aggregates as A
+
+NAN = float("nan")
+
+
+def rows_of(spark):
+    data = [("a", 10.0, 1.0, 2.0), ("a", 20.0, 2.0, 4.0), ("a", None, 3.0, 0.0), ("b", None, None, 1.0),
+            (None, 1.005, NAN, 1.0)]
+    return spark.createDataFrame(data, "k string, x double, n double, d double")
+
+
+def by_key(df):
+    return {r[0]: tuple(r[1:]) for r in df.collect()}
+
+
+def test_counts_sums_and_means(spark):
+    df = rows_of(spark)
+    assert by_key(A.group_count(df, ["k"])) == {"a": (3,), "b": (1,), None: (1,)}
+    assert by_key(A.group_sum(df, ["k"], "x")) == {"a": (30.0,), "b": (None,), None: (1.0,)}
+    assert by_key(A.group_mean(df, ["k"], "x")) == {"a": (15.0,), "b": (None,), None: (1.0,)}
+    assert by_key(A.group_sum_per_row(df, ["k"], "x")) == {"a": (10.0,), "b": (None,), None: (1.0,)}
+
+
+def test_min_max_and_mean_ratio(spark):
+    df = rows_of(spark)
+    mm = by_key(A.group_min_max(df, ["k"], "n"))
+    assert mm["a"] == (1.0, 3.0) and mm["b"] == (None, None) and math.isnan(mm[None][1])
+    ratio = by_key(A.group_mean_ratio(df, ["k"], "n", "d"))
+    assert ratio["a"] == (0.5,) and ratio["b"] == (None,)
+
+
+def test_min_support(spark):
+    counted = A.group_count(rows_of(spark), ["k"])
+    assert sorted(r.k for r in A.min_support(counted, 2).collect()) == ["a"]

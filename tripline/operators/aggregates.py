@@ -1,0 +1,52 @@
+"""Grouped aggregates as DataFrame functions, built on the Column measures.
+
+Each returns one row per group of ``keys`` (a NULL key is its own group) and
+runs as a hash aggregate with map-side partial aggregation. Combine the
+Column forms in ``tripline.functions.measures`` when several measures are
+needed, so that they share one aggregate.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripline.functions import measures as M
+
+
+def group_count(df: DataFrame, keys: Sequence[str], name: str = "total_trips") -> DataFrame:
+    """Rows per group, including rows whose measures are NULL."""
+    return df.groupBy(*keys).agg(M.row_count().alias(name))
+
+
+def group_sum(df: DataFrame, keys: Sequence[str], x: str, name: str | None = None) -> DataFrame:
+    """Exact two-decimal sum of non-NULL ``x`` per group; NULL for an all-NULL group."""
+    return df.groupBy(*keys).agg(M.sum_r2(x).alias(name or f"sum_{x}"))
+
+
+def group_mean(df: DataFrame, keys: Sequence[str], x: str, name: str | None = None) -> DataFrame:
+    """Exact two-decimal mean of non-NULL ``x`` per group."""
+    return df.groupBy(*keys).agg(M.mean_r2(x).alias(name or f"avg_{x}"))
+
+
+def group_sum_per_row(df: DataFrame, keys: Sequence[str], x: str, name: str | None = None) -> DataFrame:
+    """Sum of ``x`` over the count of all rows of the group (differs from the mean only when ``x`` has NULLs)."""
+    return df.groupBy(*keys).agg(M.sum_per_row_r2(x).alias(name or f"{x}_per_row"))
+
+
+def group_min_max(df: DataFrame, keys: Sequence[str], x: str) -> DataFrame:
+    """Smallest and largest ``x`` per group (NaN counts as the largest value)."""
+    return df.groupBy(*keys).agg(F.min(x).alias(f"min_{x}"), F.max(x).alias(f"max_{x}"))
+
+
+def group_mean_ratio(df: DataFrame, keys: Sequence[str], num: str, den: str, name: str = "mean_ratio") -> DataFrame:
+    """Unweighted two-decimal mean of the per-row ratios ``num / den`` (zero denominators skipped), not a ratio of sums."""
+    ratio = F.when(F.col(den) != 0, F.col(num) / F.col(den))
+    return df.groupBy(*keys).agg(M.ratio_mean_r2(ratio).alias(name))
+
+
+def min_support(grouped: DataFrame, n: int = 10, count_col: str = "total_trips") -> DataFrame:
+    """Keep groups with at least ``n`` rows, counted by ``count_col``."""
+    return grouped.where(F.col(count_col) >= n)

@@ -214,3 +214,25 @@ WHERE NOT coalesce(fare_amount > 0 AND trip_distance > 0 AND passenger_count > 0
   AND tpep_pickup_datetime >= TIMESTAMP '2024-01-01 00:00:00'
   AND tpep_pickup_datetime < TIMESTAMP '2024-04-01 00:00:00', false)
 """
+
+# DuckDB reference SQL: the single row filters and the renaming, on their own.
+STANDARDIZE_COLUMNS_SQL = """
+SELECT VendorID AS vendor_id, tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
+    passenger_count, trip_distance, PULocationID AS pickup_location_id, DOLocationID AS dropoff_location_id,
+    payment_type, fare_amount, tip_amount, tolls_amount, total_amount, congestion_surcharge
+FROM trip_records
+"""
+
+FILTER_POSITIVE_SQL = "SELECT * FROM trip_records WHERE fare_amount > 0 AND trip_distance > 0 AND passenger_count > 0"
+
+FILTER_PERIOD_SQL = """
+SELECT * FROM trip_records
+WHERE tpep_pickup_datetime >= TIMESTAMP '2024-01-01 00:00:00' AND tpep_pickup_datetime < TIMESTAMP '2024-04-01 00:00:00'
+"""
+
+FILTER_PAYMENT_SQL = f"SELECT * FROM ({ENRICH_TRIPS_SQL}) AS e WHERE payment_type_desc IN ('Credit Card', 'Cash')"
+
+FILTER_PLAUSIBLE_SQL = f"""
+SELECT * FROM ({ENRICH_TRIPS_SQL}) AS e
+WHERE trip_distance > 0 AND trip_duration_mins > 0 AND trip_duration_mins < 180
+"""

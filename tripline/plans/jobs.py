@@ -82,6 +82,31 @@ def publish_layers(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(schema.ENRICHED_VIEW)
 
 
+def standardize_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw trip with the 13 staging columns under their staging names, nothing filtered."""
+    return T.standardize_columns(raw_trips(spark, root))
+
+
+def filter_positive(spark: SparkSession, root: str) -> DataFrame:
+    """Raw trips with positive fare, distance and passenger count (pickup time not tested)."""
+    return T.filter_positive(raw_trips(spark, root))
+
+
+def filter_period(spark: SparkSession, root: str) -> DataFrame:
+    """Raw trips picked up in the reporting period (other values not tested)."""
+    return T.filter_period(raw_trips(spark, root), ts="tpep_pickup_datetime")
+
+
+def filter_payment(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched trips paid by card or cash."""
+    return T.filter_payment(enriched(spark, root))
+
+
+def filter_plausible(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched trips the route mart can use: positive distance and a duration strictly between 0 and 180 minutes."""
+    return T.filter_plausible(enriched(spark, root))
+
+
 def rejected_trips(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine rows staging drops: write them beside bronze, partitioned by landing month, and read back."""
     out = f"{work_dir(spark, 'quarantine')}/rejected_trips"
