@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,8 +78,7 @@ def test_hourly_windows_count_every_trip_once(spark, monthly, tmp_path):
         running[0].processAllAvailable()
 
     feed(monthly, incoming, arrive)
-    time.sleep(3)
-    running[0].processAllAvailable()
+    streams.settle(running[0])
     running[0].stop()
     got = {(r.window_start, r.zone_id): r.trips for r in streams.window_counts(spark.read.parquet(out)).collect()}
     clean = T.clean_trips(all_rows(monthly))

@@ -18,6 +18,7 @@ processed twice or skipped.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +70,27 @@ def stream_ingest(spark: SparkSession, incoming: str, bronze: str, checkpoint: s
     return _run(writer.start(bronze), wait and available_now)
 
 
+def settle(query: StreamingQuery, timeout_s: float = 30.0, poll_s: float = 0.2) -> StreamingQuery:
+    """Process all available input, then wait for the batch that advances the watermark to run.
+
+    After the last data batch Spark runs one more batch without input when
+    the watermark moved, and that batch emits the windows the watermark has
+    passed. This waits until such a batch has completed (or ``timeout_s``
+    passed, when the watermark did not move).
+    """
+    query.processAllAvailable()
+    last = query.lastProgress
+    data_batch = last["batchId"] if last else -1
+    deadline = time.monotonic() + timeout_s
+    while time.monotonic() < deadline:
+        progress = query.lastProgress
+        if progress and progress["batchId"] > data_batch and progress["numInputRows"] == 0:
+            break
+        time.sleep(poll_s)
+    query.processAllAvailable()
+    return query
+
+
 def _enriched(stream: DataFrame) -> DataFrame:
     return T.enrich_trips(T.clean_trips(stream))
 
