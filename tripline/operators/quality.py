@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from tripline import schema
 from tripline.functions import measures as M
-from tripline.functions import sqltext as S
-from tripline.operators import marts
 from tripline.operators import trips as T
 
 
