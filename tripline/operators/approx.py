@@ -46,10 +46,15 @@ def approx_distinct_routes_per_zone(clean: DataFrame, method: str = "pairs", rsd
 def approx_duration_quantiles_by_route(enriched: DataFrame, max_mins: float = schema.MAX_PLAUSIBLE_MINS,
                                        min_trips: int = schema.MIN_ROUTE_TRIPS,
                                        accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Median and 90th-percentile duration for each route of the route mart."""
-    q = F.percentile_approx("trip_duration_mins", [0.5, 0.9], accuracy)
-    agg = (T.filter_plausible(enriched, max_mins).groupBy("pickup_location_id", "dropoff_location_id")
-           .agg(M.row_count().alias("total_trips"), q.alias("q"))
+    """Median and 90th-percentile duration for each route of the route mart.
+
+    As in the route mart, plausibility is applied inside the aggregates so
+    that each row's duration is computed once.
+    """
+    plausible = F.coalesce(T.plausible_condition(max_mins), F.lit(False))
+    q = F.percentile_approx(F.when(plausible, F.col("trip_duration_mins")), [0.5, 0.9], accuracy)
+    agg = (enriched.groupBy("pickup_location_id", "dropoff_location_id")
+           .agg(F.count_if(plausible).alias("total_trips"), q.alias("q"))
            .withColumn("route_key", C.route_key("pickup_location_id", "dropoff_location_id")))
     return agg.where(F.col("total_trips") >= min_trips).select(
         *marts.ROUTE_KEYS, "total_trips", F.col("q")[0].alias("median_duration_mins"),

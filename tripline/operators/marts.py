@@ -131,18 +131,27 @@ def route_partials(enriched: DataFrame, keys: Sequence[str] = ROUTE_KEYS,
 
     ``route_key`` is a function of the two zone ids, so the trips are grouped
     by the ids alone (cheap integer keys in the shuffle) and the text key is
-    rebuilt on the aggregated rows.
+    rebuilt on the aggregated rows. Plausibility is applied inside the
+    aggregates rather than as a filter: a filter would be pushed below the
+    projection and evaluate the duration expression again, while here each
+    row's duration is computed once. Routes without plausible trips are
+    dropped after the aggregate.
     """
+    plausible = F.coalesce(T.plausible_condition(max_mins), F.lit(False))
+
+    def kept(c: Column) -> Column:
+        return F.when(plausible, c)
+
     pace = C.trip_pace("trip_duration_mins", "trip_distance")
+    distance, duration, total = F.col("trip_distance"), F.col("trip_duration_mins"), F.col("total_amount")
     id_keys = [k for k in keys if k != "route_key"]
-    partials = T.filter_plausible(enriched, max_mins).groupBy(*id_keys).agg(
-        M.row_count().alias("total_trips"),
-        F.sum(M.cents("trip_distance")).alias("distance_cents"), F.count("trip_distance").alias("distance_n"),
-        F.sum(M.cents("trip_duration_mins")).alias("duration_cents"),
-        F.count("trip_duration_mins").alias("duration_n"),
-        F.sum(pace).alias("pace_sum"), F.count(pace).alias("pace_n"),
-        F.sum(M.cents("total_amount")).alias("fare_cents"), F.count("total_amount").alias("fare_n"),
-    )
+    partials = enriched.groupBy(*id_keys).agg(
+        F.count_if(plausible).alias("total_trips"),
+        F.sum(kept(M.cents(distance))).alias("distance_cents"), F.count(kept(distance)).alias("distance_n"),
+        F.sum(kept(M.cents(duration))).alias("duration_cents"), F.count(kept(duration)).alias("duration_n"),
+        F.sum(kept(pace)).alias("pace_sum"), F.count(kept(pace)).alias("pace_n"),
+        F.sum(kept(M.cents(total))).alias("fare_cents"), F.count(kept(total)).alias("fare_n"),
+    ).where(F.col("total_trips") > 0)
     route = C.route_key("pickup_location_id", "dropoff_location_id").alias("route_key")
     return partials.select(*[route if k == "route_key" else F.col(k) for k in keys], *ROUTE_SUMS)
 
