@@ -83,7 +83,9 @@ def duration_histogram(clean: DataFrame, width: int = 5, top: int = schema.MAX_P
     d = F.col("trip_duration_mins")
     start = (F.when(d < 0, F.lit(-width)).when(d >= top, F.lit(top))
              .otherwise(F.floor(d / width) * width).cast("long"))
-    return clean.where(d.isNotNull()).groupBy(start.alias("bin_start_mins")).agg(M.row_count().alias("trips"))
+    # Trips without a duration fall in the NULL bin, dropped after the aggregate (the duration is computed once).
+    return (clean.groupBy(start.alias("bin_start_mins")).agg(M.row_count().alias("trips"))
+            .where(F.col("bin_start_mins").isNotNull()))
 
 
 def late_arrivals(raw: DataFrame) -> DataFrame:
@@ -142,7 +144,9 @@ def implausible_trips(clean: DataFrame, max_mins: float = schema.MAX_PLAUSIBLE_M
     d = F.col("trip_duration_mins")
     reason = (F.when(d.isNull(), "duration_missing").when(d <= 0, "duration_not_positive")
               .when(d >= max_mins, "duration_too_long"))
-    return clean.where(reason.isNotNull()).groupBy(reason.alias("reason")).agg(M.row_count().alias("trips"))
+    # Plausible trips form the NULL group, dropped after the aggregate (the duration is computed once).
+    return (clean.groupBy(reason.alias("reason")).agg(M.row_count().alias("trips"))
+            .where(F.col("reason").isNotNull()))
 
 
 def weekday_counts(start: str = schema.PERIOD_START, end: str = schema.PERIOD_END) -> dict[str, int]:
