@@ -61,12 +61,20 @@ def approx_duration_quantiles_by_route(enriched: DataFrame, max_mins: float = sc
         F.col("q")[1].alias("p90_duration_mins"))
 
 
-def approx_pace_quantiles_by_zone(pace_rows: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Median and 90th-percentile pace per pickup zone over plausible trips."""
-    q = F.percentile_approx("pace", [0.5, 0.9], accuracy)
-    agg = (pace_rows.where(F.col("pickup_location_id").isNotNull())
+def approx_pace_quantiles_by_zone(enriched: DataFrame, max_mins: float = schema.MAX_PLAUSIBLE_MINS,
+                                  accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Median and 90th-percentile pace per pickup zone over plausible trips (the per-trip pace rows).
+
+    Plausibility is applied inside the aggregates, so each row's duration is
+    computed once; zones without plausible trips are dropped afterwards.
+    """
+    plausible = F.coalesce(T.plausible_condition(max_mins), F.lit(False))
+    pace = C.trip_pace("trip_duration_mins", "trip_distance")
+    q = F.percentile_approx(F.when(plausible, pace), [0.5, 0.9], accuracy)
+    agg = (enriched.where(F.col("pickup_location_id").isNotNull())
            .groupBy(F.col("pickup_location_id").alias("zone_id"))
-           .agg(M.row_count().alias("trips"), q.alias("q")))
+           .agg(F.count_if(plausible).alias("trips"), q.alias("q"))
+           .where(F.col("trips") > 0))
     return agg.select("zone_id", "trips", F.col("q")[0].alias("median_pace"), F.col("q")[1].alias("p90_pace"))
 
 

@@ -368,7 +368,7 @@ def approx_duration_quantiles_by_route(spark: SparkSession, root: str) -> DataFr
 
 
 def approx_pace_quantiles_by_zone(spark: SparkSession, root: str) -> DataFrame:
-    return AP.approx_pace_quantiles_by_zone(T.per_trip_pace(enriched(spark, root)))
+    return AP.approx_pace_quantiles_by_zone(enriched(spark, root))
 
 
 def approx_tip_pct_percentiles(spark: SparkSession, root: str) -> DataFrame:
