@@ -353,6 +353,14 @@ def airport_trip_profile(spark: SparkSession, root: str) -> DataFrame:
     return Z.airport_trip_profile(enriched(spark, root), zones(spark, root))
 
 
+def fare_per_mile_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    return R.fare_per_mile_by_zone(enriched(spark, root))
+
+
+def congestion_surcharge_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return R.congestion_surcharge_coverage(clean(spark, root))
+
+
 def tip_pct_by_passenger_count(spark: SparkSession, root: str) -> DataFrame:
     return R.tip_pct_by_passenger_count(enriched(spark, root))
 
