@@ -141,3 +141,18 @@ def test_base_row_lands_unchanged(spark, trips_of, folders):
     [r] = ingest.read_bronze(spark, folders["bronze"]).collect()
     assert all(r[c] == BASE_ROW[c] for c in schema.RAW_TRIP_COLUMNS)
     assert r.source_month == "2024-01" and r.pickup_date == dt.date(2024, 1, 15)
+
+
+def test_ingest_status_from_ledgers(spark):
+    # The earlier ledger names 2024-01 twice (a restatement) and the run also
+    # recorded it again; a month recorded with no row count stays saved.
+    before = spark.createDataFrame(
+        [("2024-01", 1, dt.datetime(2024, 2, 1), 10), ("2024-01", 2, dt.datetime(2024, 2, 2), 11)],
+        ingest.LEDGER_SCHEMA)
+    now = spark.createDataFrame(
+        [("2024-01", 3, dt.datetime(2024, 4, 1), 12), ("2024-02", 3, dt.datetime(2024, 4, 1), 7),
+         ("2024-04", 3, dt.datetime(2024, 4, 1), None)], ingest.LEDGER_SCHEMA)
+    requested = ingest.requested_months(spark, ["2024-03", "2024-01", "2024-02", "2024-02", "2024-04"])
+    got = [tuple(r) for r in ingest.ingest_status(requested, before, now).collect()]
+    assert got == [("2024-01", "skipped", None), ("2024-02", "saved", 7), ("2024-03", "failed", None),
+                   ("2024-04", "saved", None)]
