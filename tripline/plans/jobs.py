@@ -326,6 +326,10 @@ def top_routes_per_zone(spark: SparkSession, root: str, k: int = 5) -> DataFrame
     return RK.top_routes_per_zone(clean(spark, root), k)
 
 
+def zone_pair_speed_trend(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return RK.zone_pair_speed_trend(clean(spark, root), k)
+
+
 # Zone lookups ---------------------------------------------------------------
 
 def zone_revenue_with_names(spark: SparkSession, root: str) -> DataFrame:
