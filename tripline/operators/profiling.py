@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tripline import schema
 from tripline.functions import columns as C
 from tripline.functions import measures as M
+from tripline.functions import sqltext as S
 from tripline.operators import trips as T
 
 
@@ -171,6 +172,29 @@ def weekday_hour_demand(clean: DataFrame, start: str = schema.PERIOD_START, end:
     return agg.withColumn("avg_trips_per_day", C.round2(F.when(n_days > 0, F.col("trips") / n_days)))
 
 
+def extra_charge_by_hour(raw: DataFrame) -> DataFrame:
+    """Per vendor, pickup hour and day type: kept trips, those charged an extra, their share and the mean extra.
+
+    ``extra`` carries the rush-hour and overnight extras, so its share by
+    hour shows whether a vendor's meters apply them at the hours they are
+    due. Staging does not keep the column, so the staging rule is applied to
+    the raw rows here. Day type is 'weekend' for Saturday and Sunday pickups,
+    'weekday' otherwise; a NULL extra counts as not charged and is left out
+    of the mean.
+    """
+    ts = F.col("tpep_pickup_datetime")
+    day_type = F.when(F.dayofweek(ts).isin(1, 7), F.lit("weekend")).otherwise(F.lit("weekday"))
+    charged = F.coalesce(F.col("extra") > 0, F.lit(False))
+    agg = (raw.where(T.staging_condition())
+           .groupBy(F.col("VendorID").alias("vendor_id"), C.hour_of_day(ts).alias("pickup_hour"),
+                    day_type.alias("day_type"))
+           .agg(M.row_count().alias("trips"), F.count_if(charged).alias("charged_trips"),
+                M.mean_r2("extra").alias("avg_extra")))
+    share = C.round2(F.lit(100.0) * F.col("charged_trips") / F.col("trips"))
+    return agg.select("vendor_id", "pickup_hour", "day_type", "trips", "charged_trips",
+                      share.alias("charged_pct"), "avg_extra")
+
+
 # DuckDB reference SQL ---------------------------------------------------------
 
 _STAGING_RULE_SQL = """(coalesce(fare_amount > 0 AND trip_distance > 0 AND passenger_count > 0
@@ -265,3 +289,13 @@ WEEKDAY_HOUR_DEMAND_SQL = f"""
 SELECT pickup_day, pickup_hour, count(*) AS trips, round(count(*) / 13e0 * 100) / 100 + 0e0 AS avg_trips_per_day
 FROM ({T.CLEAN_TRIPS_SQL}) AS c GROUP BY 1, 2
 """
+
+EXTRA_CHARGE_BY_HOUR_SQL = f"""
+SELECT VendorID AS vendor_id, hour(tpep_pickup_datetime) AS pickup_hour,
+    CASE WHEN dayofweek(tpep_pickup_datetime) IN (0, 6) THEN 'weekend' ELSE 'weekday' END AS day_type,
+    count(*) AS trips, count(*) FILTER (WHERE extra > 0) AS charged_trips,
+    round(100e0 * count(*) FILTER (WHERE extra > 0) / count(*) * 100) / 100 + 0e0 AS charged_pct,
+    {S.mean_r2('extra')} AS avg_extra
+FROM trip_records WHERE {_STAGING_RULE_SQL}
+GROUP BY 1, 2, 3
+"""

@@ -226,6 +226,10 @@ def vendor_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return P.vendor_quality_scorecard(raw_trips(spark, root))
 
 
+def extra_charge_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return P.extra_charge_by_hour(raw_trips(spark, root))
+
+
 def monthly_volume_profile(spark: SparkSession, root: str) -> DataFrame:
     return P.monthly_volume_profile(raw_trips(spark, root))
 
