@@ -36,6 +36,8 @@ def plan_of(df) -> str:
                             "fare_amount", "total_amount"}),
     (jobs.quality_report, {"tpep_pickup_datetime", "passenger_count", "trip_distance", "PULocationID",
                            "payment_type", "fare_amount"}),
+    (jobs.extra_charge_by_hour, {"VendorID", "tpep_pickup_datetime", "passenger_count", "trip_distance",
+                                 "fare_amount", "extra"}),
 ])
 def test_scan_reads_only_needed_columns(spark, data_root, job, columns):
     plan = plan_of(job(spark, f"{data_root}/sf0.001"))
@@ -45,7 +47,7 @@ def test_scan_reads_only_needed_columns(spark, data_root, job, columns):
 
 @pytest.mark.parametrize("name", ["revenue_by_zone", "tip_analysis", "route_efficiency", "quality_report",
                                   "duplicate_trips", "revenue_by_borough_hour", "approx_pace_quantiles_by_zone",
-                                  "zone_hour_ranking", "airport_trip_profile"])
+                                  "zone_hour_ranking", "airport_trip_profile", "extra_charge_by_hour"])
 def test_no_python_evaluation_and_one_scan(spark, data_root, name):
     plan = plan_of(COMPUTED.get(name, getattr(jobs, name, None))(spark, f"{data_root}/sf0.001"))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
@@ -70,3 +72,10 @@ def test_repeated_rows_are_counted_on_fingerprint_candidates(spark, data_root):
     plan = plan_of(jobs.monthly_volume_profile(spark, f"{data_root}/sf0.001"))
     assert plan.count("trip_records.parquet") == 2
     assert "LeftSemi" in plan and "EvalPython" not in plan
+
+
+def test_busiest_route_trend_reads_its_checkpoint_not_the_trips(spark, data_root):
+    # The weekly aggregate is checkpointed while the job is built; ranking and join read only that.
+    plan = plan_of(jobs.zone_pair_speed_trend(spark, f"{data_root}/sf0.001"))
+    assert "trip_records.parquet" not in plan
+    assert "BroadcastHashJoin" in plan and "EvalPython" not in plan
