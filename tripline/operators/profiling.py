@@ -195,6 +195,30 @@ def extra_charge_by_hour(raw: DataFrame) -> DataFrame:
                       share.alias("charged_pct"), "avg_extra")
 
 
+def zone_flow_balance(clean: DataFrame) -> DataFrame:
+    """Per zone and hour of day: trips starting there, trips ending there, and the net inflow (ends minus starts).
+
+    A zone with a large net inflow at an hour collects cabs that then have
+    to find their next fare elsewhere; a negative one runs short of them.
+    Each trip counts once as a start (pickup zone, pickup hour) and once as
+    an end (drop-off zone, wall-clock drop-off hour). Both come from one
+    scan as two rows per trip and are counted in a single aggregate, whose
+    partial step collapses them per task before the shuffle, so a zone
+    holding a third of all trips costs no more in the shuffle than any other.
+    A NULL zone or drop-off time forms its own group.
+    """
+    sides = F.array(
+        F.struct(F.col("pickup_location_id").alias("zone_id"), F.col("pickup_hour").alias("hour_of_day"),
+                 F.lit(1).alias("start"), F.lit(0).alias("end")),
+        F.struct(F.col("dropoff_location_id").alias("zone_id"), C.hour_of_day("dropoff_datetime").alias("hour_of_day"),
+                 F.lit(0).alias("start"), F.lit(1).alias("end")),
+    )
+    agg = (clean.select(F.inline(sides)).groupBy("zone_id", "hour_of_day")
+           .agg(F.sum("start").alias("pickups"), F.sum("end").alias("dropoffs")))
+    return agg.select("zone_id", "hour_of_day", "pickups", "dropoffs",
+                      (F.col("dropoffs") - F.col("pickups")).alias("net_inflow"))
+
+
 # DuckDB reference SQL ---------------------------------------------------------
 
 _STAGING_RULE_SQL = """(coalesce(fare_amount > 0 AND trip_distance > 0 AND passenger_count > 0
@@ -299,3 +323,13 @@ SELECT VendorID AS vendor_id, hour(tpep_pickup_datetime) AS pickup_hour,
 FROM trip_records WHERE {_STAGING_RULE_SQL}
 GROUP BY 1, 2, 3
 """
+
+ZONE_FLOW_BALANCE_SQL = f"""
+WITH c AS ({T.CLEAN_TRIPS_SQL}),
+sides AS (SELECT pickup_location_id AS zone_id, pickup_hour AS hour_of_day, 1 AS s, 0 AS e FROM c
+          UNION ALL
+          SELECT dropoff_location_id, hour(dropoff_datetime), 0, 1 FROM c)
+SELECT zone_id, hour_of_day, CAST(sum(s) AS BIGINT) AS pickups, CAST(sum(e) AS BIGINT) AS dropoffs,
+    CAST(sum(e) - sum(s) AS BIGINT) AS net_inflow
+FROM sides GROUP BY 1, 2
+"""

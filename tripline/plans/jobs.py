@@ -230,6 +230,10 @@ def extra_charge_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return P.extra_charge_by_hour(raw_trips(spark, root))
 
 
+def zone_flow_balance(spark: SparkSession, root: str) -> DataFrame:
+    return P.zone_flow_balance(clean(spark, root))
+
+
 def monthly_volume_profile(spark: SparkSession, root: str) -> DataFrame:
     return P.monthly_volume_profile(raw_trips(spark, root))
 
