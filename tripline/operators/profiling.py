@@ -207,14 +207,15 @@ def zone_flow_balance(clean: DataFrame) -> DataFrame:
     holding a third of all trips costs no more in the shuffle than any other.
     A NULL zone or drop-off time forms its own group.
     """
-    sides = F.array(
-        F.struct(F.col("pickup_location_id").alias("zone_id"), F.col("pickup_hour").alias("hour_of_day"),
-                 F.lit(1).alias("start"), F.lit(0).alias("end")),
-        F.struct(F.col("dropoff_location_id").alias("zone_id"), C.hour_of_day("dropoff_datetime").alias("hour_of_day"),
-                 F.lit(0).alias("start"), F.lit(1).alias("end")),
-    )
-    agg = (clean.select(F.inline(sides)).groupBy("zone_id", "hour_of_day")
-           .agg(F.sum("start").alias("pickups"), F.sum("end").alias("dropoffs")))
+    # Each trip is emitted twice, flagged as its start and as its end.
+    side = F.explode(F.array(F.lit(True), F.lit(False))).alias("is_start")
+    flows = clean.select("pickup_location_id", "dropoff_location_id", "pickup_hour",
+                         C.hour_of_day("dropoff_datetime").alias("dropoff_hour"), side)
+    start = F.col("is_start")
+    zone = F.when(start, F.col("pickup_location_id")).otherwise(F.col("dropoff_location_id"))
+    hour = F.when(start, F.col("pickup_hour")).otherwise(F.col("dropoff_hour"))
+    agg = (flows.groupBy(zone.alias("zone_id"), hour.alias("hour_of_day"))
+           .agg(F.count_if(start).alias("pickups"), F.count_if(~start).alias("dropoffs")))
     return agg.select("zone_id", "hour_of_day", "pickups", "dropoffs",
                       (F.col("dropoffs") - F.col("pickups")).alias("net_inflow"))
 
