@@ -134,6 +134,17 @@ def test_airport_profile_join_path_equals_list_path(spark, data_root, monkeypatc
     assert sorted(map(tuple, listed)) == sorted(map(tuple, joined)) and len(listed) > 0
 
 
+def test_airport_fee_join_path_equals_list_path(spark, data_root, monkeypatch):
+    from tripline.operators import zones
+
+    root = f"{data_root}/odd"
+    raw, z = jobs.raw_trips(spark, root), jobs.zones(spark, root)
+    listed = zones.airport_fee_coverage(raw, z).collect()
+    monkeypatch.setattr(zones, "MAX_AIRPORT_ZONES", 0)
+    joined = zones.airport_fee_coverage(raw, z).collect()
+    assert sorted(map(tuple, listed)) == sorted(map(tuple, joined)) and len(listed) > 0
+
+
 def test_zone_reports_without_broadcast_give_the_same_rows(spark, data_root, monkeypatch):
     from tripline.operators import zones
 

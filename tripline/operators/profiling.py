@@ -222,14 +222,14 @@ def zone_flow_balance(clean: DataFrame) -> DataFrame:
 
 # DuckDB reference SQL ---------------------------------------------------------
 
-_STAGING_RULE_SQL = """(coalesce(fare_amount > 0 AND trip_distance > 0 AND passenger_count > 0
+STAGING_RULE_SQL = """(coalesce(fare_amount > 0 AND trip_distance > 0 AND passenger_count > 0
     AND tpep_pickup_datetime >= TIMESTAMP '2024-01-01 00:00:00'
     AND tpep_pickup_datetime < TIMESTAMP '2024-04-01 00:00:00', false))"""
 
 VENDOR_QUALITY_SCORECARD_SQL = f"""
 SELECT VendorID AS vendor_id, count(*) AS raw_rows,
-    count(*) FILTER (WHERE {_STAGING_RULE_SQL}) AS clean_rows,
-    round(100e0 * (count(*) - count(*) FILTER (WHERE {_STAGING_RULE_SQL})) / count(*) * 100) / 100 + 0e0
+    count(*) FILTER (WHERE {STAGING_RULE_SQL}) AS clean_rows,
+    round(100e0 * (count(*) - count(*) FILTER (WHERE {STAGING_RULE_SQL})) / count(*) * 100) / 100 + 0e0
         AS rejected_pct
 FROM trip_records GROUP BY VendorID
 """
@@ -237,7 +237,7 @@ FROM trip_records GROUP BY VendorID
 MONTHLY_VOLUME_PROFILE_SQL = f"""
 WITH rec AS (SELECT *, count(*) AS copies FROM trip_records GROUP BY ALL)
 SELECT landing_month, CAST(sum(copies) AS BIGINT) AS raw_rows,
-    CAST(sum(CASE WHEN {_STAGING_RULE_SQL} THEN copies ELSE 0 END) AS BIGINT) AS clean_rows,
+    CAST(sum(CASE WHEN {STAGING_RULE_SQL} THEN copies ELSE 0 END) AS BIGINT) AS clean_rows,
     CAST(sum(copies - 1) AS BIGINT) AS repeated_rows,
     CAST(sum(CASE WHEN coalesce(strftime(tpep_pickup_datetime, '%Y-%m') <> landing_month, true)
              THEN copies ELSE 0 END) AS BIGINT) AS late_rows,
@@ -321,7 +321,7 @@ SELECT VendorID AS vendor_id, hour(tpep_pickup_datetime) AS pickup_hour,
     count(*) AS trips, count(*) FILTER (WHERE extra > 0) AS charged_trips,
     round(100e0 * count(*) FILTER (WHERE extra > 0) / count(*) * 100) / 100 + 0e0 AS charged_pct,
     {S.mean_r2('extra')} AS avg_extra
-FROM trip_records WHERE {_STAGING_RULE_SQL}
+FROM trip_records WHERE {STAGING_RULE_SQL}
 GROUP BY 1, 2, 3
 """
 

@@ -365,6 +365,10 @@ def airport_trip_profile(spark: SparkSession, root: str) -> DataFrame:
     return Z.airport_trip_profile(enriched(spark, root), zones(spark, root))
 
 
+def airport_fee_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return Z.airport_fee_coverage(raw_trips(spark, root), zones(spark, root))
+
+
 def fare_per_mile_by_zone(spark: SparkSession, root: str) -> DataFrame:
     return R.fare_per_mile_by_zone(enriched(spark, root))
 
