@@ -48,7 +48,7 @@ def test_scan_reads_only_needed_columns(spark, data_root, job, columns):
 @pytest.mark.parametrize("name", ["revenue_by_zone", "tip_analysis", "route_efficiency", "quality_report",
                                   "duplicate_trips", "revenue_by_borough_hour", "approx_pace_quantiles_by_zone",
                                   "zone_hour_ranking", "airport_trip_profile", "extra_charge_by_hour",
-                                  "zone_flow_balance"])
+                                  "zone_flow_balance", "airport_fee_coverage"])
 def test_no_python_evaluation_and_one_scan(spark, data_root, name):
     plan = plan_of(COMPUTED.get(name, getattr(jobs, name, None))(spark, f"{data_root}/sf0.001"))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
