@@ -12,10 +12,12 @@ all pieces of the same length.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,8 @@ PIECES = "doc_id long, piece int, start long, length int, ids binary, ids_crc32
 RUNS = "length int, first long, last long, per int, sequence long, base int"
 #: Three characters of white space with a blank among them can form tokens across blanks.
 WIDE_SPACE = re.compile(r"\s\s\s")
-#: Distinct words whose ids a task keeps; the store starts anew when it is full.
-WORDS_KEPT = 300_000
+#: Distinct words whose ids a Python worker keeps, about 250 MB; the store starts anew when it is full.
+WORDS_KEPT = 1_200_000
 
 
 class WordIds(dict):
@@ -50,6 +52,14 @@ class WordIds(dict):
         return found
 
 
+@lru_cache(1)
+def word_ids(tokenizer_path: str) -> WordIds:
+    """The worker's store of word ids, kept from one task to the next."""
+    from tokenizers import Tokenizer
+
+    return WordIds(Tokenizer.from_file(tokenizer_path))
+
+
 def text_ids(text: str, words: WordIds) -> bytes:
     """Ids of a text. A byte-level tokenizer never joins characters across a single blank, so words are looked up."""
     if "<|" in text or WIDE_SPACE.search(text):
@@ -67,9 +77,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, limit: int = 1024, end_id
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        words, seen, task = WordIds(Tokenizer.from_file(tokenizer_path)), Counter(), TaskContext.get().partitionId()
+        words, seen, task = word_ids(tokenizer_path), Counter(), TaskContext.get().partitionId()
         schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
                             ("length", pa.int32()), ("ids", pa.binary()), ("ids_crc32", pa.int64()),
                             ("task", pa.int32()), ("nth", pa.int64())])
@@ -184,6 +192,4 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer_path: str | Non
 
 
 def default_tokenizer() -> str:
-    import os
-
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
