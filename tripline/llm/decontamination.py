@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -54,21 +55,18 @@ class ItemIndex:
         scored.sort(key=lambda x: x[0])
         self.items = [part for _, part, _ in scored]
         self.thresholds = np.array([t for t, _, _ in scored])
-        self.block = block
         self.terms = {w: i for i, w in enumerate(df)}
         self.postings: dict[int, dict[int, list[tuple[int, float]]]] = defaultdict(lambda: defaultdict(list))
-        blocks = -(-len(scored) // block)
         self.block_least = self.thresholds[::block]
-        best = defaultdict(dict)
+        #: By term and block, the most that the term adds to an item's score; the last row is for all other words.
+        self.best = np.zeros((len(df) + 1, len(self.block_least)), np.float32)
         for i, (_, _, impacts) in enumerate(scored):
             for w, impact in impacts.items():
                 term, at = self.terms[w], i // block
                 self.postings[at][term].append((i, impact))
-                best[term][at] = max(best[term].get(at, 0.0), impact)
-        self.best = {t: (np.array(list(b)), np.array(list(b.values()))) for t, b in best.items()}
-        self.most = np.array([max(best[t].values()) for t in range(len(best))] + [0.0])
+                self.best[term, at] = max(self.best[term, at], impact + 1e-4)
+        self.most = self.best.max(axis=1, initial=0).astype(float)
         self.postings = {at: dict(p) for at, p in self.postings.items()}
-        self.blocks = blocks
 
     @staticmethod
     def _split(text: str) -> tuple[list[str], list[str]]:
@@ -91,27 +89,30 @@ class ItemIndex:
         if not words or not self.items:
             return []
         none, get = len(self.terms), self.terms.get
-        ids = np.fromiter((get(w, none) for w in words), np.int64, len(words))
+        ids = np.fromiter(map(get, words, repeat(none)), np.int64, len(words))
         step = self.longest
         sums = np.concatenate([[0.0], np.cumsum(self.most[ids])])
         starts = np.arange(0, max(1, len(words) - step), step)
         likely = starts[sums[np.minimum(starts + 2 * step, len(words))] - sums[starts] >= self.thresholds[0]]
+        padded = np.append(ids, np.full(2 * step, none))
         found: dict[int, dict] = {}
-        for start in likely:
-            for hit in self._passage(ids[start:start + 2 * step], words[start:start + 2 * step]):
-                old = found.get(hit["item_id"])
-                if old is None or hit["score"] > old["score"]:
-                    found[hit["item_id"]] = hit
+        for at in range(0, len(likely), 64):
+            own = likely[at:at + 64]
+            terms = np.sort(padded[own[:, None] + np.arange(2 * step)], axis=1)
+            terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = none
+            bounds = self.best[terms].sum(axis=1)
+            for i in np.nonzero((bounds >= self.block_least).any(axis=1))[0]:
+                blocks = np.nonzero(bounds[i] >= self.block_least)[0].tolist()
+                for hit in self._passage(terms[i][terms[i] < none].tolist(), blocks, words[own[i]:own[i] + 2 * step]):
+                    old = found.get(hit["item_id"])
+                    if old is None or hit["score"] > old["score"]:
+                        found[hit["item_id"]] = hit
         return [found[i] for i in sorted(found)]
 
-    def _passage(self, ids: np.ndarray, words: list[str]) -> Iterator[dict]:
-        terms = [t for t in set(ids.tolist()) if t < len(self.terms)]
-        bound = np.zeros(self.blocks)
-        for t in terms:
-            at, impact = self.best[t]
-            bound[at] += impact
+    def _passage(self, terms: list[int], blocks: list[int], words: list[str]) -> Iterator[dict]:
+        """Score the items of some blocks against one passage and verify those above their thresholds."""
         passage = None
-        for at in np.nonzero(bound >= self.block_least)[0].tolist():
+        for at in blocks:
             scores, own = defaultdict(float), self.postings[at]
             for t in terms:
                 for i, impact in own.get(t, ()):
@@ -126,7 +127,7 @@ class ItemIndex:
 
 
 def with_leaks(docs: DataFrame, items: DataFrame, column: str = "leaks", overlap: float = 0.8,
-               shard_rows: int = 50_000) -> DataFrame:
+               shard_rows: int = 2000) -> DataFrame:
     """``docs`` with an array of the ``items(item_id, text)`` that each text holds.
 
     An item has leaked when at least ``overlap`` of the five-word shingles of

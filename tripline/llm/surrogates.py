@@ -21,10 +21,10 @@ from tripline.llm.tables import read_table, stored
 MEN = r"Mr|Mister|Herr|Herrn|Monsieur|Señor|Sr|Signor|господин|г-н"
 WOMEN = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|госпожа|г-жа"
 NAMED = rf"(?:{MEN}|{WOMEN})\.? "
-ASSIGNED = r"""(?i:[\w-]{0,20}(?:token|secret|password|passwd|api[_-]?key))["']? ?[:=] ?["']?"""
+ASSIGNED = r"""(?i:token|secret|password|passwd|api[_-]?key)["']? ?[:=] ?["']?"""
 #: What is detected, by kind. A value's kind is the first whose pattern matches it whole.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
+    "email": r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
     "secret": ASSIGNED + r"[A-Za-z0-9+/_.~-]{5,200}[A-Za-z0-9+/=_~-]",
     "access_key": r"(?:AKIA|ASIA|ghp_|gho_|sk_live_|xox[bp]-)[A-Za-z0-9-]{16,80}",
     "ip": r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)",
@@ -170,8 +170,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     as no clash intervenes. Null and empty texts, and texts without personal
     data, come back unchanged. Other columns are never read.
     """
-    text = F.col("text")
-    found = docs.where(text.rlike(DETECT))
+    # Detection is the dear part: mark the texts once, in a copy of the rows, instead of searching for each use.
+    marked = stored(docs.select(F.struct("*").alias("row"), F.coalesce(F.col("text").rlike(DETECT), F.lit(False))
+                                .alias("found")), "marked-texts")
+    found = marked.where("found").select("row.*")
     matches = F.transform(F.regexp_extract_all("text", F.lit(DETECT), F.lit(0)), _parts)
     parts = stored(found.select(F.sha2("text", 256).alias("id"), F.posexplode(matches).alias("at", "parts"))
                    .select("id", "at", F.posexplode("parts").alias("nth", "part"))
@@ -188,7 +190,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     named = texts.select(F.col("id").alias("_id"), F.col("new").alias("_new"))
     changed = (found.join(named, F.sha2("text", 256) == F.col("_id")).withColumn("_between", between)
                .withColumn("text", rebuilt).select(*docs.columns))
-    return docs.where(F.coalesce(~text.rlike(DETECT), F.lit(True))).union(changed)
+    return marked.where("not found").select("row.*").union(changed)
 
 
 def documents_without_personal_data(spark: SparkSession, folder: str, key: str = "tripline") -> DataFrame:
