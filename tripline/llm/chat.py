@@ -65,9 +65,9 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         hops.append(hop.where("up is not null").select("tree_id", F.col("message_id"), "up"))
         above = hop.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("next"),
                            F.col("gain").alias("more"))
-        hop = stored(hop.join(above, ["tree_id", "up"], "left").select(
-            "tree_id", "message_id", F.col("next").alias("up"),
-            (F.col("gain") + F.coalesce("more", F.lit(0.0))).alias("gain")), "hops")
+        further = hop.where("up is not null").join(above, ["tree_id", "up"]).select(
+            "tree_id", "message_id", F.col("next").alias("up"), (F.col("gain") + F.col("more")).alias("gain"))
+        hop = stored(hop.where("up is null").select("tree_id", "message_id", "up", "gain").union(further), "hops")
     rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc("gain"), "message_id"))
     ends = leaves.select("tree_id", "message_id").join(hop.where("up is null"), ["tree_id", "message_id"])
     paths = stored(ends.withColumn("rank", rank).where(F.col("rank") <= branches).select(

@@ -69,7 +69,7 @@ def keys(text: str) -> Iterator[tuple[int, bool, int]]:
         n = len(lines[i])
         if n >= MIN_WORDS:
             own = shingles[end - n:end - SHINGLE + 1]
-            minima = np.array([_mixed(own * odd).min() for odd in ODD[:BANDS * ROWS]]).reshape(BANDS, ROWS)
+            minima = _mixed(own * ODD[:BANDS * ROWS, None]).min(axis=1).reshape(BANDS, ROWS)
             for band in _mixed((minima * ODD[:ROWS]).sum(axis=1) + np.arange(BANDS, dtype=np.uint64)).view(np.int64):
                 yield int(band), False, i
 
