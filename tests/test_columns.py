@@ -174,4 +174,4 @@ def test_hourly_series_is_gap_free_in_any_session_zone(spark, data_root, zone):
 
 def test_checked_staging_columns_carry_descriptions(trips_of):
     fields = {f.name: f.metadata.get("comment") for f in T.clean_trips(trips_of({})).schema.fields}
-    assert fields["pickup_location_id"] == "Taxi zone where trip started" and fields["vendor_id"] is None
+    assert fields["pickup_location_id"] == "Zone id of the pickup; see the zone lookup" and fields["vendor_id"] is None

@@ -73,11 +73,11 @@ ENRICHED_COLUMNS = STAGING_COLUMNS + ENRICHED_DERIVED_COLUMNS
 
 # Descriptions of the staging columns that carry declared checks.
 STAGING_COLUMN_COMMENTS = {
-    "pickup_datetime": "When the trip started",
-    "pickup_location_id": "Taxi zone where trip started",
-    "fare_amount": "Base fare amount",
-    "trip_distance": "Trip distance in miles",
-    "payment_type": "Payment method code",
+    "pickup_datetime": "Meter start in local wall-clock time",
+    "pickup_location_id": "Zone id of the pickup; see the zone lookup",
+    "fare_amount": "Metered fare in dollars, without extras, taxes and tip",
+    "trip_distance": "Miles driven while the meter ran",
+    "payment_type": "How the trip was paid: 1 card, 2 cash, 3 to 6 other outcomes",
 }
 
 # Reporting period: pickups in [PERIOD_START, PERIOD_END), wall-clock time.
