@@ -99,6 +99,31 @@ def test_repeated_passage_inside_other_paragraphs(docs_of):
     assert got == [(2, 0, 0)]
 
 
+def test_chains_of_similar_paragraphs_against_brute_force(spark, docs_of):
+    # Each made-up paragraph differs from the one before in one more word, so only neighbours are similar.
+    made = []
+    for chain in range(3):
+        words = prose(20 + chain, 100).split()
+        for step in range(25):
+            words[step * 37 % 100] = f"changed{step}"
+            made.append(" ".join(words))
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(96)} for t in made]
+    group = list(range(len(made)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if len(a & b) / len(a | b) >= 0.8:
+                group = [group[j] if g == group[i] else g for g in group]
+    docs = docs_of(*made)
+    rows = [(k, i, place, bands) for i, t in enumerate(made) for k, place, bands in passages.keys(t) if bands]
+    paragraphs = spark.createDataFrame(rows, "key long, doc_id long, place int, bands array<long>")
+    number = {k: i for k, i, *_ in rows}
+    links = [(number[r["a"]], number[r["b"]]) for r in passages.similar_paragraphs(paragraphs, docs, 0.8).collect()]
+    assert all(len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8 for a, b in links)
+    linked = {r["node"]: r["root"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert len(set(group)) == 3 and {linked[i] for i in range(75)} == {0, 25, 50}
+    assert all((linked[i] == linked[j]) == (group[i] == group[j]) for i in range(75) for j in range(i))
+
+
 def test_licences(docs_of):
     docs = docs_of("Text.\nLicensed under CC BY-NC 4.0.\nMore", "RELEASED UNDER THE MIT LICENSE.", "a license", None)
     assert sorted((r["doc_id"], r["licence"]) for r in licenses.licences(docs).collect()) == [

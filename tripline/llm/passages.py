@@ -5,6 +5,11 @@ shingles in eight bands of three, so a pair at the least similarity of 0.8 share
 a band with a probability of 99.7%. Colliding paragraphs are verified by their exact
 Jaccard similarity.
 
+Equal paragraphs count as one from the start. Among those that collide, each is
+compared with two of its band first, which joins a large group of near copies
+without comparing all its pairs; after that, only paragraphs of a band that are
+not yet in the same group are compared with one another.
+
 A repeated passage may stand in the middle of a long paragraph. Runs of words are
 therefore compared too, beginning where a shingle's hash is the smallest within
 a window: two documents that share any 50 words in a row share such a run. All
@@ -44,8 +49,8 @@ def _rolled(words: np.ndarray, length: int) -> np.ndarray:
     return _mixed(sum(words[i:i + n] * ODD[BANDS * ROWS + i] for i in range(length)))
 
 
-def keys(text: str) -> Iterator[tuple[int, bool, int]]:
-    """``(key, exact, place)``: runs by their first word, paragraphs by their line, once per band."""
+def keys(text: str) -> Iterator[tuple[int, int, list[int] | None]]:
+    """``(key, place, bands)``: runs by their first word, without bands; paragraphs by their line."""
     lines = [line.encode("utf-8", "surrogatepass").split() for line in text.lower().split("\n")]
     words = np.array([zlib.crc32(w) for line in lines for w in line], np.uint64)
     if len(words) < RUN:
@@ -63,15 +68,17 @@ def keys(text: str) -> Iterator[tuple[int, bool, int]]:
     plain = words.tolist()
     for at in starts.tolist():
         if len(set(plain[at:at + RUN])) >= MIN_DISTINCT:
-            yield int(runs[at]), True, at
+            yield int(runs[at]), at, None
     ends = np.cumsum([len(line) for line in lines])
     for i, end in enumerate(ends.tolist()):
         n = len(lines[i])
         if n >= MIN_WORDS:
             own = shingles[end - n:end - SHINGLE + 1]
-            minima = _mixed(own * ODD[:BANDS * ROWS, None]).min(axis=1).reshape(BANDS, ROWS)
-            for band in _mixed((minima * ODD[:ROWS]).sum(axis=1) + np.arange(BANDS, dtype=np.uint64)).view(np.int64):
-                yield int(band), False, i
+            whole = _mixed(own + np.arange(len(own), dtype=np.uint64) * ODD[-1]).sum(keepdims=True).view(np.int64)
+            own = np.unique(own)
+            minima = np.stack([_mixed(own * odd).min() for odd in ODD[:BANDS * ROWS]]).reshape(BANDS, ROWS)
+            bands = _mixed((minima * ODD[:ROWS]).sum(axis=1) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+            yield int(whole[0]), i, bands.tolist()
 
 
 def _shingles(text: Column) -> Column:
@@ -80,6 +87,42 @@ def _shingles(text: Column) -> Column:
         F.array_join(F.slice(words, i, SHINGLE), " "))))
 
 
+def _alike(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs(a, b)`` whose shingle sets have at least this Jaccard similarity."""
+    both = (pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b"))
+    common = F.size(F.array_intersect("x", "y"))
+    return both.where(common / (F.size("x") + F.size("y") - common) >= similarity).select("a", "b")
+
+
+def similar_paragraphs(paragraphs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Verified links ``(a, b)`` that connect all similar paragraphs which share a band.
+
+    ``paragraphs(key, doc_id, place, bands)`` are different from one another;
+    ``texts(doc_id, text)`` has their wording, ``place`` being the line.
+    """
+    banded = paragraphs.select("key", F.explode("bands").alias("band"))
+    ends = banded.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
+    colliding = stored(banded.join(ends, "band"), "passage-bands")
+    wanted = colliding.select("key").distinct().join(paragraphs, "key").select("key", "doc_id", "place")
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line")).where(
+        F.length("line") >= 2 * MIN_WORDS - 1)
+    sets = stored(wanted.join(lines, ["doc_id", "place"]).dropDuplicates(["key"])
+                  .select("key", _shingles(F.col("line")).alias("shingles")), "passage-shingles")
+    first = colliding.select(F.col("key").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a <> b")
+    links = stored(_alike(first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
+                          sets, similarity), "passage-links")
+    roots = components(links).withColumnRenamed("node", "key")
+    grouped = stored(colliding.select("band", "key").join(roots, "key", "left")
+                     .select("band", "key", F.coalesce("root", "key").alias("root")), "passage-groups")
+    groups = grouped.select("band", "root").distinct()
+    apart = groups.join(groups.withColumnRenamed("root", "other"), "band").where("root < other")
+    rest = (apart.join(grouped.withColumnRenamed("key", "a"), ["band", "root"])
+            .join(grouped.select("band", F.col("root").alias("other"), F.col("key").alias("b")), ["band", "other"])
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return links.union(_alike(rest.join(first, ["a", "b"], "left_anti"), sets, similarity))
+
+
 def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``(doc_id, kept_doc_id, passages, cluster_id)``: what ``doc_id`` repeats from the earlier ``kept_doc_id``.
 
@@ -89,7 +132,8 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     repeated rows of one document count as one.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("key", pa.int64()), ("exact", pa.bool_()), ("place", pa.int32()), ("doc_id", pa.int64())])
+        schema = pa.schema([("key", pa.int64()), ("place", pa.int32()), ("bands", pa.list_(pa.int64())),
+                            ("doc_id", pa.int64())])
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
@@ -99,26 +143,22 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
                                                      schema=schema)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
-    found = stored(texts.mapInArrow(run, "key long, exact boolean, place int, doc_id long"), "passage-keys")
-    first = F.min(F.struct("doc_id", "place"))
-    shared = (found.groupBy("key", "exact").agg(first.alias("kept"), F.max("doc_id").alias("last"))
-              .where("last > kept.doc_id"))
-    copies = stored(found.join(shared, ["key", "exact"]).where("doc_id > kept.doc_id").select(
-        "exact", "doc_id", "place", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.place").alias("kept_place"))
-        .distinct(), "passage-copies")
-    pair = ["doc_id", "kept_doc_id"]
-    runs = copies.where("exact").groupBy(*pair).agg(F.count("*").alias("passages"))
-    near = copies.where("not exact").join(runs, pair, "left_anti")
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    a = near.join(lines, ["doc_id", "place"]).withColumnRenamed("line", "a")
-    b = lines.select(F.col("doc_id").alias("kept_doc_id"), F.col("place").alias("kept_place"), F.col("line").alias("b"))
-    both = a.join(b, ["kept_doc_id", "kept_place"]).select(*pair, _shingles(F.col("a")).alias("a"),
-                                                           _shingles(F.col("b")).alias("b"))
-    alike = both.where(F.size(F.array_intersect("a", "b")) >= similarity * F.size(F.array_union("a", "b")))
-    pairs = stored(runs.union(alike.groupBy(*pair).agg(F.count("*"))), "passage-pairs")
+    found = stored(texts.mapInArrow(run, "key long, place int, bands array<long>, doc_id long"), "passage-keys")
+    marked = found.select("key", F.col("bands").isNotNull().alias("paragraph"), "doc_id")
+    shared = (marked.groupBy("key", "paragraph").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("m"))
+              .where("m > kept_doc_id").drop("m"))
+    copies = marked.join(shared, ["key", "paragraph"]).where("doc_id > kept_doc_id").distinct()
+    paragraphs = stored(found.where("bands is not null").groupBy("key").agg(
+        F.min(F.struct("doc_id", "place", "bands")).alias("first")).select("key", "first.*"), "passage-paragraphs")
+    owner = paragraphs.select("key", "doc_id")
+    near = (similar_paragraphs(paragraphs, texts, similarity)
+            .join(owner.toDF("a", "one"), "a").join(owner.toDF("b", "two"), "b").where("one <> two")
+            .select(F.greatest("one", "two").alias("doc_id"), F.least("one", "two").alias("kept_doc_id")))
+    pairs = stored(copies.select("doc_id", "kept_doc_id").union(near).groupBy("doc_id", "kept_doc_id").agg(
+        F.count("*").alias("passages")), "passage-pairs")
     roots = components(pairs.select(F.col("doc_id").alias("a"), F.col("kept_doc_id").alias("b")))
     return pairs.join(roots.select(F.col("node").alias("doc_id"), F.col("root").alias("cluster_id")), "doc_id").select(
-        *pair, "passages", "cluster_id")
+        "doc_id", "kept_doc_id", "passages", "cluster_id")
 
 
 def documents_repeating_passages(spark: SparkSession, folder: str) -> DataFrame:
