@@ -114,7 +114,8 @@ def test_chains_of_similar_paragraphs_against_brute_force(spark, docs_of):
             if len(a & b) / len(a | b) >= 0.8:
                 group = [group[j] if g == group[i] else g for g in group]
     docs = docs_of(*made)
-    rows = [(k, i, place, bands) for i, t in enumerate(made) for k, place, bands in passages.keys(t) if bands]
+    number, place, key, bands = passages.keys(made)[1]
+    rows = list(zip(key.tolist(), number.tolist(), place.tolist(), bands.tolist()))
     paragraphs = spark.createDataFrame(rows, "key long, doc_id long, place int, bands array<long>")
     number = {k: i for k, i, *_ in rows}
     links = [(number[r["a"]], number[r["b"]]) for r in passages.similar_paragraphs(paragraphs, docs, 0.8).collect()]

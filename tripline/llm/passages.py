@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.llm.components import components
@@ -35,6 +35,9 @@ SHINGLE, BANDS, ROWS = 5, 8, 3
 RUN, WINDOW = 24, 26
 #: Paragraphs and runs with less to them repeat by chance.
 MIN_WORDS, MIN_DISTINCT = 30, 8
+KEYS = "key long, place int, bands array<long>, doc_id long"
+#: Stands where no shingle begins.
+NONE = np.uint64(2 ** 64 - 1)
 ODD = np.random.default_rng(5).integers(1, 2 ** 63, BANDS * ROWS + RUN + 1, dtype=np.uint64) | np.uint64(1)
 
 
@@ -49,42 +52,72 @@ def _rolled(words: np.ndarray, length: int) -> np.ndarray:
     return _mixed(sum(words[i:i + n] * ODD[BANDS * ROWS + i] for i in range(length)))
 
 
-def keys(text: str) -> Iterator[tuple[int, int, list[int] | None]]:
-    """``(key, place, bands)``: runs by their first word, without bands; paragraphs by their line."""
-    lines = [line.encode("utf-8", "surrogatepass").split() for line in text.lower().split("\n")]
-    words = np.array([zlib.crc32(w) for line in lines for w in line], np.uint64)
-    if len(words) < RUN:
-        return
+def _slide(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (minimum or maximum) over each ``WINDOW`` values in a row, from those of two shorter windows."""
+    span = 1
+    while span < WINDOW:
+        step = min(span, WINDOW - span)
+        values, span = pick(values[:-step], values[step:]), span + step
+    return values
+
+
+def keys(texts: list[str]) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+    """Runs ``(text, hash)`` and paragraphs ``(text, line, hash, bands)``, with the texts' places in ``texts``.
+
+    Paragraphs with equal shingles have the same hash.
+    """
+    gap = [0] * (SHINGLE + WINDOW)  # keeps windows of one text apart from those of the next
+    words, spans, lines = list(gap), [], []
+    for number, text in enumerate(texts):
+        begin = len(words)
+        for place, line in enumerate(text.lower().split("\n")):
+            part = line.encode("utf-8", "surrogatepass").split()
+            if len(part) >= MIN_WORDS:
+                lines.append((number, place, len(words), len(words) + len(part) - SHINGLE + 1))
+            words += map(zlib.crc32, part)
+        spans.append((begin, len(words)))
+        words += gap
+    words = np.array(words, np.uint64)
+    begins, ends = np.array(spans).T
     shingles = _rolled(words, SHINGLE)
-    least, span = shingles, 1
-    while span < WINDOW:  # minima of windows, from those of two shorter ones
-        step = min(span, WINDOW - span, max(1, len(least) - 1))
-        if len(least) <= step:
-            break
-        least, span = np.minimum(least[:-step], least[step:]), span + step
-    starts = np.nonzero(np.isin(shingles, least))[0]
-    starts = starts[starts <= len(words) - RUN]
-    runs = _rolled(words, RUN).view(np.int64)
-    plain = words.tolist()
-    for at in starts.tolist():
-        if len(set(plain[at:at + RUN])) >= MIN_DISTINCT:
-            yield int(runs[at]), at, None
-    ends = np.cumsum([len(line) for line in lines])
-    for i, end in enumerate(ends.tolist()):
-        n = len(lines[i])
-        if n >= MIN_WORDS:
-            own = shingles[end - n:end - SHINGLE + 1]
-            whole = _mixed(own + np.arange(len(own), dtype=np.uint64) * ODD[-1]).sum(keepdims=True).view(np.int64)
-            own = np.unique(own)
-            minima = np.stack([_mixed(own * odd).min() for odd in ODD[:BANDS * ROWS]]).reshape(BANDS, ROWS)
-            bands = _mixed((minima * ODD[:ROWS]).sum(axis=1) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
-            yield int(whole[0]), i, bands.tolist()
-
-
-def _shingles(text: Column) -> Column:
-    words = F.filter(F.split(F.lower(text), r"\s+"), lambda w: w != "")
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.size(words) - SHINGLE + 1), lambda i: F.xxhash64(
-        F.array_join(F.slice(words, i, SHINGLE), " "))))
+    at = np.arange(len(shingles))
+    left = np.repeat(np.append(0, ends), np.diff(np.concatenate([[0], begins, [len(words)]])))[:len(at)] - at
+    shingles[left < SHINGLE] = NONE
+    least = np.pad(_slide(shingles, np.minimum), WINDOW - 1)
+    starts = np.nonzero((_slide(least, np.maximum) == shingles) & (left >= RUN))[0]
+    run = words[starts[:, None] + np.arange(RUN)]
+    varied = (np.diff(np.sort(run, axis=1), axis=1) != 0).sum(axis=1) + 1 >= MIN_DISTINCT
+    hashes = _mixed((run[varied] * ODD[BANDS * ROWS:BANDS * ROWS + RUN]).sum(axis=1))
+    runs = np.searchsorted(begins, starts[varied], "right") - 1, hashes.view(np.int64)
+    if not lines:
+        return runs, (np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.int64), np.zeros((0, BANDS), np.int64))
+    number, place, first, last = np.array(lines).T
+    cuts = np.stack([first, last], axis=1).ravel()
+    minima = np.stack([np.minimum.reduceat(_mixed(shingles * odd), cuts)[::2] for odd in ODD[:BANDS * ROWS]])
+    bands = (minima.reshape(BANDS, ROWS, -1) * ODD[:ROWS, None]).sum(axis=1).T + np.arange(BANDS, dtype=np.uint64)
+    whole = np.add.reduceat(_mixed(shingles * ODD[-1]), cuts)[::2]
+    return runs, (number, place, whole.view(np.int64), _mixed(bands).view(np.int64))
+
+
+def _found_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(doc_id, text)`` to rows of ``KEYS``: runs have no line and no bands."""
+    names, bands = ["key", "place", "bands", "doc_id"], pa.list_(pa.int64())
+    for batch in batches:
+        for at in range(0, batch.num_rows, 200):
+            part = batch.slice(at, 200)
+            (text, key), (owner, place, whole, banded) = keys(part.column(1).to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.nulls(len(key), pa.int32()), pa.nulls(len(key), bands),
+                                              part.column(0).take(pa.array(text))], names)
+            yield pa.RecordBatch.from_arrays([pa.array(whole), pa.array(place, pa.int32()), pa.array(
+                list(banded), bands), part.column(0).take(pa.array(owner))], names)
+
+
+def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(key, line)`` to ``(key, shingles)``, the distinct hashes of the line's shingles."""
+    for batch in batches:
+        sets = [np.unique(_rolled(np.array([zlib.crc32(w) for w in line.as_py().lower().encode(
+            "utf-8", "surrogatepass").split()], np.uint64), SHINGLE)).view(np.int64) for line in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["key", "shingles"])
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -107,8 +140,8 @@ def similar_paragraphs(paragraphs: DataFrame, texts: DataFrame, similarity: floa
     wanted = colliding.select("key").distinct().join(paragraphs, "key").select("key", "doc_id", "place")
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line")).where(
         F.length("line") >= 2 * MIN_WORDS - 1)
-    sets = stored(wanted.join(lines, ["doc_id", "place"]).dropDuplicates(["key"])
-                  .select("key", _shingles(F.col("line")).alias("shingles")), "passage-shingles")
+    sets = stored(wanted.join(lines, ["doc_id", "place"]).select("key", "line")
+                  .mapInArrow(_shingle_sets, "key long, shingles array<long>"), "passage-shingles")
     first = colliding.select(F.col("key").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a <> b")
     links = stored(_alike(first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
                           sets, similarity), "passage-links")
@@ -131,19 +164,8 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     repeat nothing, null and short texts, and rows without an id are absent;
     repeated rows of one document count as one.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("key", pa.int64()), ("place", pa.int32()), ("bands", pa.list_(pa.int64())),
-                            ("doc_id", pa.int64())])
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                rows = [(*k, i.as_py()) for i, t in zip(part.column(0), part.column(1)) for k in keys(t.as_py())]
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)],
-                                                     schema=schema)
-
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
-    found = stored(texts.mapInArrow(run, "key long, place int, bands array<long>, doc_id long"), "passage-keys")
+    found = stored(texts.mapInArrow(_found_keys, KEYS), "passage-keys")
     marked = found.select("key", F.col("bands").isNotNull().alias("paragraph"), "doc_id")
     shared = (marked.groupBy("key", "paragraph").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("m"))
               .where("m > kept_doc_id").drop("m"))
