@@ -66,26 +66,29 @@ def test_stream_marts_equal_batch(spark, monthly, tmp_path, table):
     assert as_bag(got.collect()) == as_bag(batch.collect())
 
 
-def test_hourly_windows_count_every_trip_once(spark, monthly, tmp_path):
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), (3, 2, 1, 0)])
+def test_hourly_counts_hold_every_trip_in_any_order_of_files(spark, monthly, tmp_path, order):
     incoming, out, ckpt = (str(tmp_path / p) for p in ("in", "out", "ckpt"))
-    running = []
-
-    def arrive():
-        if not running:
-            running.append(streams.stream_hourly_zone_counts(
-                spark, f"{incoming}/*.parquet", out, ckpt, delay="1 hour", available_now=False, wait=False,
-                interval="1 second"))
-        running[0].processAllAvailable()
-
-    feed(monthly, incoming, arrive)
-    streams.settle(running[0])
-    running[0].stop()
-    got = {(r.window_start, r.zone_id): r.trips for r in streams.window_counts(spark.read.parquet(out)).collect()}
+    january = monthly["2024-01"].coalesce(1).orderBy("tpep_pickup_datetime")
+    early = F.col("tpep_pickup_datetime") < dt.datetime(2024, 1, 5)
+    files = [("2024-01", january.where(~early)), ("2024-01", january.where(early)),
+             ("2024-02", monthly["2024-02"]), ("2024-03", monthly["2024-03"])]
+    for i in order:
+        month, rows = files[i]
+        rows.write.mode("append").parquet(f"{incoming}/{schema.landing_file_name(month)}")
+        streams.stream_hourly_zone_counts(spark, f"{incoming}/*.parquet", out, ckpt)
+    got = {(r.hour_start, r.zone_id): r.trips for r in streams.newest_counts(spark.read.parquet(out)).collect()}
     clean = T.clean_trips(all_rows(monthly))
     exact = {(r.h, r.z): r.n for r in clean.groupBy(
         C.hour_start("pickup_datetime").alias("h"), F.col("pickup_location_id").alias("z"))
         .agg(F.count("*").alias("n")).collect()}
-    newest = max(h for h, _ in exact)
-    # Every emitted window is exact, and only windows within the delay of the newest trip may be missing.
-    assert all(exact[k] == v for k, v in got.items())
-    assert all(k in got for k in exact if k[0] < newest - dt.timedelta(hours=1))
+    assert got == exact and sum(got.values()) == clean.count() == 23
+
+
+def test_an_hour_closes_after_its_delay(spark, monthly, tmp_path):
+    incoming, out, ckpt = (str(tmp_path / p) for p in ("in", "out", "ckpt"))
+    for month in ("2024-03", "2024-02", "2024-01"):
+        monthly[month].write.parquet(f"{incoming}/{schema.landing_file_name(month)}")
+        streams.stream_hourly_zone_counts(spark, f"{incoming}/*.parquet", out, ckpt, delay="40 days")
+    months = {r.hour_start.month for r in streams.newest_counts(spark.read.parquet(out)).collect()}
+    assert months == {2, 3}

@@ -12,13 +12,13 @@ processed twice or skipped.
   mart as a new table version. The state is bounded by the number of groups,
   not by the number of trips, and because the partials are additive the
   published mart equals a batch rebuild over the same files.
-* ``stream_hourly_zone_counts`` counts trips per pickup zone in hourly
-  event-time windows and emits a window once the watermark has passed it.
+* ``stream_hourly_zone_counts`` counts trips per pickup zone and hour. Each
+  micro-batch writes the new totals of the hours it changed; an hour leaves
+  the state once the watermark has passed it.
 """
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,27 +70,6 @@ def stream_ingest(spark: SparkSession, incoming: str, bronze: str, checkpoint: s
     return _run(writer.start(bronze), wait and available_now)
 
 
-def settle(query: StreamingQuery, timeout_s: float = 30.0, poll_s: float = 0.2) -> StreamingQuery:
-    """Process all available input, then wait for the batch that advances the watermark to run.
-
-    After the last data batch Spark runs one more batch without input when
-    the watermark moved, and that batch emits the windows the watermark has
-    passed. This waits until such a batch has completed (or ``timeout_s``
-    passed, when the watermark did not move).
-    """
-    query.processAllAvailable()
-    last = query.lastProgress
-    data_batch = last["batchId"] if last else -1
-    deadline = time.monotonic() + timeout_s
-    while time.monotonic() < deadline:
-        progress = query.lastProgress
-        if progress and progress["batchId"] > data_batch and progress["numInputRows"] == 0:
-            break
-        time.sleep(poll_s)
-    query.processAllAvailable()
-    return query
-
-
 def _enriched(stream: DataFrame) -> DataFrame:
     return T.enrich_trips(T.clean_trips(stream))
 
@@ -142,66 +121,58 @@ def stream_mart(spark: SparkSession, incoming: str, warehouse: str, checkpoint:
     return _run(writer.start(), wait and available_now)
 
 
-def event_time(ts: str, month: str | None = None) -> F.Column:
+#: How long an hour stays open for late trips: longer than the reporting period, so that within it the order in
+#: which files arrive does not matter.
+HOURLY_DELAY = "100 days"
+
+
+def event_time(ts: str) -> F.Column:
     """A wall-clock ``timestamp_ntz`` as a zoned timestamp (the wall clock read as UTC) for watermarks.
 
     Watermarks need a zoned timestamp; anchoring at UTC keeps hourly windows
     on wall-clock hours whatever the session zone. Seconds are truncated,
-    which does not move a trip to another hour. When ``month`` names a
-    'YYYY-MM' column - the month of the file that delivered the row - the
-    time is bounded to that month: a meter record dated far in the future
-    cannot push the watermark ahead, and a late record from the month before
-    is not behind it on arrival.
+    which does not move a trip to another hour.
     """
     c = F.col(ts)
-    t = F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c), F.lit("UTC"))
-    if month is None:
-        return t
-    m = F.col(month)
-    first = F.make_timestamp(F.substring(m, 1, 4).cast("int"), F.substring(m, 6, 2).cast("int"), F.lit(1),
-                             F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
-    last = F.timestamp_add("SECOND", F.lit(-1), F.timestamp_add("MONTH", F.lit(1), first))
-    return F.when(first.isNull(), t).otherwise(F.greatest(F.least(t, last), first))
-
-
-def hourly_zone_counts(clean: DataFrame, delay: str = "2 hours", month: str | None = None) -> DataFrame:
-    """Clean trips per pickup zone and wall-clock pickup hour, finalized behind a watermark of ``delay``.
-
-    Each row counts in the window of its own pickup hour (``window_start``,
-    ``window_end`` as ``timestamp_ntz``). The group is finalized when the
-    watermark passes the row's event time, bounded to its delivery month
-    (see ``event_time``); a window can therefore be emitted in more than one
-    part, and ``window_counts`` adds the parts up.
+    return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c), F.lit("UTC"))
+
+
+def hourly_zone_counts(clean: DataFrame, delay: str = HOURLY_DELAY) -> DataFrame:
+    """Clean trips per pickup zone and wall-clock pickup hour (``zone_id``, ``hour_start``, ``trips``).
+
+    On a stream, an hour is closed once the newest pickup is ``delay`` past
+    it. A NULL zone is a group of its own.
     """
-    timed = clean.withColumn("event_time", event_time("pickup_datetime", month)).withWatermark("event_time", delay)
-    return (timed.groupBy(F.window("event_time", "1 hour"), C.hour_start("pickup_datetime").alias("window_start"),
-                          F.col("pickup_location_id").alias("zone_id"))
-            .agg(F.count(F.lit(1)).alias("trips"))
-            .select("window_start", F.timestamp_add("HOUR", F.lit(1), F.col("window_start")).alias("window_end"),
-                    "zone_id", "trips"))
+    timed = clean.withColumn("event_time", event_time("pickup_datetime")).withWatermark("event_time", delay)
+    return (timed.groupBy(F.window("event_time", "1 hour"), F.col("pickup_location_id").alias("zone_id"),
+                          C.hour_start("pickup_datetime").alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("trips")).select("zone_id", "hour_start", "trips"))
 
 
-def window_counts(emitted: DataFrame) -> DataFrame:
-    """Add up the emitted parts of each (window, zone)."""
-    return emitted.groupBy("window_start", "window_end", "zone_id").agg(F.sum("trips").alias("trips"))
+def newest_counts(written: DataFrame) -> DataFrame:
+    """The latest total of each (zone, hour) from what ``stream_hourly_zone_counts`` has written."""
+    return written.groupBy("zone_id", "hour_start").agg(F.max_by("trips", "batch").alias("trips"))
 
 
 def stream_hourly_zone_counts(spark: SparkSession, incoming: str, output: str, checkpoint: str,
-                              delay: str = "2 hours", available_now: bool = True, wait: bool = True,
-                              interval: str = "1 minute") -> StreamingQuery:
-    """Append closed (zone, hour) counts to a Parquet folder as the watermark passes them.
-
-    The watermark follows pickup times bounded to each file's month, so it
-    advances month by month as files arrive. Rows that arrive more than
-    ``delay`` behind it (files delivered out of order) are left out, as
-    event-time windows with a watermark define; Spark reports their number in
-    the query progress (``numRowsDroppedByWatermark``). Windows within
-    ``delay`` of the newest data stay open until later data arrives. Read the
-    folder with ``window_counts``.
+                              delay: str = HOURLY_DELAY, available_now: bool = True,
+                              wait: bool = True) -> StreamingQuery:
+    """Keep counts per (zone, hour) current in a Parquet folder as trip files arrive.
+
+    Every micro-batch appends the new totals of the hours it changed, marked
+    with its number; read the folder with ``newest_counts``. A batch repeated
+    after a stop appends the same totals again, which changes nothing. Open
+    hours are included. Only trips kept by staging move the watermark, so a
+    pickup dated outside the reporting period closes no hour; trips that
+    arrive more than ``delay`` behind the newest pickup are left out, and
+    Spark reports their number in the query progress
+    (``numRowsDroppedByWatermark``).
     """
-    clean = T.clean_trips(read_landing_stream(spark, incoming), keep=[schema.SOURCE_MONTH])
-    counts = hourly_zone_counts(clean, delay, month=schema.SOURCE_MONTH)
-    writer = (counts.writeStream.outputMode("append").format("parquet")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(output)
+
+    counts = hourly_zone_counts(T.clean_trips(read_landing_stream(spark, incoming)), delay)
+    writer = (counts.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return _run(writer.start(output), wait and available_now)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return _run(writer.start(), wait and available_now)
