@@ -1,32 +1,20 @@
-"""Fingerprint-narrowed repeat detection against plain grouping, with odd values and the fallback path."""
+"""Record digests against plain grouping, with odd values."""
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
-from conftest import as_bag
-from tripline.operators import duplicates as D
+from tripline.operators import profiling
 
 NAN = float("nan")
 
 
-@pytest.fixture
-def rows(spark):
-    data = [(1, 0.0, "a"), (1, -0.0, "a"), (2, NAN, None), (2, NAN, None), (3, None, "b"), (None, 3.0, "b"),
-            (4, 1.5, "c"), (4, 1.5, "c"), (4, 1.5, "c"), (5, 2.5, "d")]
-    return spark.createDataFrame(data, "k int, x double, s string")
-
-
-@pytest.mark.parametrize("limit", [D.MAX_BROADCAST_CANDIDATES, 0])
-def test_distinct_rows_equals_distinct(rows, limit):
-    assert as_bag(D.distinct_rows(rows, limit).collect()) == as_bag(rows.distinct().collect())
-
-
-@pytest.mark.parametrize("limit", [D.MAX_BROADCAST_CANDIDATES, 0])
-def test_candidates_hold_every_repeated_row(rows, limit):
-    cols = ["k", "x", "s"]
-    exact = rows.groupBy(*cols).count().where(F.col("count") > 1)
-    got = D.repeated_candidates(rows, cols, limit).groupBy(*cols).count().where(F.col("count") > 1)
-    assert as_bag(got.collect()) == as_bag(exact.collect())
-    assert sorted(r["count"] for r in got.collect()) == [2, 2, 3]
+def test_only_equal_records_share_a_digest(spark):
+    data = [(1, 0.0, "a"), (1, -0.0, "a"), (2, NAN, None), (2, NAN, None), (2, None, None), (2, NAN, "null"),
+            (2, NAN, "NaN"), (3, None, "b"), (None, 3.0, "b"), (4, 1.5, "c"), (4, 1.5, "c"), (4, 1.5, "c"),
+            (5, 2.5, 'd","s":"x'), (5, 2.5, "d")]
+    rows = spark.createDataFrame(data, "k int, x double, s string")
+    digest = profiling.record_digest(rows, rows.columns).alias("digest")
+    exact = rows.groupBy("k", "x", "s").count()
+    got = rows.groupBy(digest).agg(F.count("*").alias("count"))
+    assert sorted(r["count"] for r in got.collect()) == sorted(r["count"] for r in exact.collect())

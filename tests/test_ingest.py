@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -156,3 +158,41 @@ def test_ingest_status_from_ledgers(spark):
     got = [tuple(r) for r in ingest.ingest_status(requested, before, now).collect()]
     assert got == [("2024-01", "skipped", None), ("2024-02", "saved", 7), ("2024-03", "failed", None),
                    ("2024-04", "saved", None)]
+
+
+def test_irregular_and_damaged_months(spark, trips_of, folders):
+    landing = folders["landing"]
+    rows = trips_of({}, {"passenger_count": None}).drop("landing_month")
+    rows.write.parquet(ingest.landing_path(landing, "2024-01"))
+    odd = rows.withColumn("passenger_count", F.coalesce(F.col("passenger_count").cast("double"), F.lit(float("nan"))))
+    odd.withColumnRenamed("Airport_fee", "airport_fee").write.parquet(ingest.landing_path(landing, "2024-03"))
+    every = S.scan_trips(spark, f"{landing}/*.parquet")
+    assert sorted((r.landing_month, str(r.passenger_count), r.Airport_fee) for r in every.collect()) == [
+        (m, n, 0.0) for m in ("2024-01", "2024-03") for n in ("1", "None")]
+    # A made-up upload that broke off, and a column that cannot hold its values.
+    spark.createDataFrame([("partial upload",)], "value string").write.text(ingest.landing_path(landing, "2024-02"))
+    odd.withColumn("passenger_count", F.lit(1.5)).write.parquet(ingest.landing_path(landing, "2024-04"))
+    for expected in ("saved", "skipped"):
+        got = ingest.ingest_months(spark, landing, folders["bronze"], folders["ledger"], [*MONTHS, "2024-04"])
+        assert {r.source_month: r.status for r in got.collect()} == {
+            "2024-01": expected, "2024-02": "failed", "2024-03": expected, "2024-04": "failed"}
+    assert ingest.read_bronze(spark, folders["bronze"]).count() == 4
+
+
+def test_restating_from_an_empty_file_empties_the_month(spark, trips, folders):
+    write_month(trips, folders["landing"], "2024-01", 0)
+    ingest.ingest_months(spark, folders["landing"], folders["bronze"], folders["ledger"], ["2024-01"])
+    trips.limit(0).write.mode("overwrite").parquet(ingest.landing_path(folders["landing"], "2024-01"))
+    got = ingest.reload_month(spark, folders["landing"], folders["bronze"], folders["ledger"], "2024-01")
+    assert got.first().rows_written == 0 and ingest.read_bronze(spark, folders["bronze"]).count() == 0
+
+
+def test_dates_are_in_order_within_bronze_files(trips, folders):
+    several = trips.withColumn("source_month", F.date_format("tpep_pickup_datetime", "yyyy-MM")).coalesce(1)
+    ingest.write_bronze(ingest.to_bronze(several), folders["bronze"] + "/several")
+    ingest.write_bronze(ingest.to_bronze(trips.orderBy(F.rand(3)).coalesce(1), "2024-01"), folders["bronze"] + "/one")
+    files = list(Path(folders["bronze"]).rglob("*.parquet"))
+    assert len(files) == 4
+    for file in files:
+        dates = pq.ParquetFile(file).read(["pickup_date"])["pickup_date"].to_pylist()
+        assert dates == sorted(dates) and len(dates) > 3

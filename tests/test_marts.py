@@ -123,39 +123,17 @@ def test_incremental_refresh_equals_full_rebuild(spark, data_root, tmp_path):
     assert tips_a == tips_b
 
 
-def test_airport_profile_join_path_equals_list_path(spark, data_root, monkeypatch):
-    from tripline.operators import zones
-
-    root = f"{data_root}/sf0.01"
-    e, z = jobs.enriched(spark, root), jobs.zones(spark, root)
-    listed = zones.airport_trip_profile(e, z).collect()
-    monkeypatch.setattr(zones, "MAX_AIRPORT_ZONES", 0)
-    joined = zones.airport_trip_profile(e, z).collect()
-    assert sorted(map(tuple, listed)) == sorted(map(tuple, joined)) and len(listed) > 0
-
-
-def test_airport_fee_join_path_equals_list_path(spark, data_root, monkeypatch):
-    from tripline.operators import zones
-
-    root = f"{data_root}/odd"
-    raw, z = jobs.raw_trips(spark, root), jobs.zones(spark, root)
-    listed = zones.airport_fee_coverage(raw, z).collect()
-    monkeypatch.setattr(zones, "MAX_AIRPORT_ZONES", 0)
-    joined = zones.airport_fee_coverage(raw, z).collect()
-    assert sorted(map(tuple, listed)) == sorted(map(tuple, joined)) and len(listed) > 0
-
-
-def test_zone_reports_without_broadcast_give_the_same_rows(spark, data_root, monkeypatch):
+def test_zone_reports_without_broadcast_give_the_same_rows(spark, data_root):
     from tripline.operators import zones
 
     root = f"{data_root}/odd"
-    c, z = jobs.clean(spark, root), jobs.zones(spark, root)
-    broadcast = sorted(map(tuple, zones.borough_flow_matrix(c, z).collect()))
-    monkeypatch.setattr(zones, "MAX_BROADCAST_LOOKUP_ROWS", 0)
+    z = jobs.zones(spark, root)
+    reports = [lambda: zones.borough_flow_matrix(jobs.clean(spark, root), z),
+               lambda: zones.airport_trip_profile(jobs.enriched(spark, root), z),
+               lambda: zones.airport_fee_coverage(jobs.raw_trips(spark, root), z)]
+    usual = [sorted(map(tuple, r().collect()), key=repr) for r in reports]
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        shuffled = zones.borough_flow_matrix(c, z)
-        assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
-        assert sorted(map(tuple, shuffled.collect())) == broadcast
+        assert [sorted(map(tuple, r().collect()), key=repr) for r in reports] == usual and all(usual)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -62,17 +62,14 @@ def test_numeric_filters_reach_the_parquet_scan(spark, data_root):
         assert f in pushed
 
 
-def test_zone_lookup_is_broadcast_after_a_size_check(spark, data_root):
+def test_zone_lookup_is_broadcast(spark, data_root):
     plan = plan_of(jobs.revenue_by_borough_hour(spark, f"{data_root}/sf0.001"))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
-def test_repeated_rows_are_counted_on_fingerprint_candidates(spark, data_root):
-    # One scan for the per-month counts, one for the rows whose fingerprint repeats (semi-joined with
-    # the checkpointed fingerprints); unique rows are never shuffled whole.
+def test_repeated_rows_are_counted_in_one_scan(spark, data_root):
     plan = plan_of(jobs.monthly_volume_profile(spark, f"{data_root}/sf0.001"))
-    assert plan.count("trip_records.parquet") == 2
-    assert "LeftSemi" in plan and "EvalPython" not in plan
+    assert plan.count("trip_records.parquet") == 1 and "EvalPython" not in plan
 
 
 def test_busiest_route_trend_reads_its_checkpoint_not_the_trips(spark, data_root):

@@ -4,17 +4,12 @@ A record is the full set of raw values except the landing month, so the
 same trip delivered in two monthly files is one record. Grouping treats NULL
 as equal to NULL and NaN as equal to NaN. Copies of a record are collapsed
 inside each task by partial aggregation before the shuffle, so a record
-repeated a huge number of times does not overload one task. Reports that
-only need the repeated records first narrow the rows down by fingerprint
-(see ``repeated_candidates``), so the full rows of unique records are never
-shuffled.
+repeated a huge number of times does not overload one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline import schema
@@ -22,74 +17,9 @@ from tripline.functions import measures as M
 from tripline.operators import trips as T
 
 
-# Largest number of repeated fingerprints broadcast to the tasks that pick out candidate rows.
-MAX_BROADCAST_CANDIDATES = 2_000_000
-
-
-def _hashable(df: DataFrame, col: str) -> Column:
-    # Grouping treats -0.0 as 0.0 (and all NaNs alike); hash the same normalized value.
-    c = F.col(col)
-    return F.when(c == 0, F.lit(0.0)).otherwise(c) if dict(df.dtypes)[col] in ("double", "float") else c
-
-
-def with_fingerprint(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Add a 96-bit record fingerprint (``_fp1``, ``_fp2``): equal records always get equal fingerprints."""
-    values = [_hashable(df, c) for c in cols]
-    return df.withColumns({"_fp1": F.xxhash64(*values), "_fp2": F.hash(*values)})
-
-
-def repeated_fingerprints(fp: DataFrame, max_broadcast: int = MAX_BROADCAST_CANDIDATES) -> DataFrame | None:
-    """Fingerprints occurring more than once in ``fp``, checkpointed; None when there are too many to broadcast.
-
-    Counting fingerprints shuffles 12 bytes per row instead of the whole row.
-    """
-    from tripline.session import checkpoint_root
-
-    checkpoint_root(fp.sparkSession)
-    repeated = (fp.groupBy("_fp1", "_fp2").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select("_fp1", "_fp2").checkpoint())
-    if repeated.limit(max_broadcast + 1).count() > max_broadcast:
-        return None
-    return F.broadcast(repeated)
-
-
-def repeated_candidates(df: DataFrame, cols: Sequence[str],
-                        max_broadcast: int = MAX_BROADCAST_CANDIDATES) -> DataFrame:
-    """Rows of ``df`` that may be repeated over ``cols``; every row of a repeated record is among them.
-
-    Only rows whose fingerprint occurs more than once are kept, through a
-    broadcast semi-join with the checkpointed repeated fingerprints. Beyond
-    ``max_broadcast`` of them every row is returned, and the caller's exact
-    grouping does all the work.
-    """
-    fp = with_fingerprint(df, cols)
-    repeated = repeated_fingerprints(fp, max_broadcast)
-    if repeated is None:
-        return df
-    return fp.join(repeated, ["_fp1", "_fp2"], "left_semi").drop("_fp1", "_fp2")
-
-
-def distinct_rows(df: DataFrame, max_broadcast: int = MAX_BROADCAST_CANDIDATES) -> DataFrame:
-    """``df.distinct()`` without shuffling the rows that are certainly unique.
-
-    A row whose fingerprint occurs once has no copy, so it passes through
-    unchanged; only rows with a repeated fingerprint are de-duplicated
-    exactly. Beyond ``max_broadcast`` repeated fingerprints this falls back
-    to a plain ``distinct``.
-    """
-    fp = with_fingerprint(df, df.columns)
-    repeated = repeated_fingerprints(fp, max_broadcast)
-    if repeated is None:
-        return df.distinct()
-    unique = fp.join(repeated, ["_fp1", "_fp2"], "left_anti").drop("_fp1", "_fp2")
-    collapsed = fp.join(repeated, ["_fp1", "_fp2"], "left_semi").drop("_fp1", "_fp2").distinct()
-    return unique.unionByName(collapsed)
-
-
 def duplicate_trips(raw: DataFrame) -> DataFrame:
     """Records delivered more than once: their values, number of copies and sorted landing months."""
-    candidates = repeated_candidates(raw, schema.RAW_TRIP_COLUMNS)
-    return (candidates.groupBy(*schema.RAW_TRIP_COLUMNS)
+    return (raw.groupBy(*schema.RAW_TRIP_COLUMNS)
             .agg(M.row_count().alias("copies"),
                  F.array_sort(F.collect_set(schema.LANDING_MONTH)).alias("landing_months"))
             .where(F.col("copies") > 1))
@@ -100,11 +30,10 @@ def deduplicated_trips(raw: DataFrame, start: str = schema.PERIOD_START, end: st
 
     The staging filter is row-wise and ignores the landing month, so it is
     applied before the de-duplication, on the 13 staging columns only; the
-    derived columns are functions of those and are computed afterwards. Rows
-    whose fingerprint is unique are not shuffled at all (``distinct_rows``).
+    derived columns are functions of those and are computed afterwards.
     """
     kept = raw.where(T.staging_condition(start, end))
-    distinct = distinct_rows(T.standardize_columns(kept))
+    distinct = T.standardize_columns(kept).distinct()
     return T.with_staging_columns(distinct).select(*schema.STAGING_COLUMNS)
 
 

@@ -32,37 +32,30 @@ def vendor_quality_scorecard(raw: DataFrame) -> DataFrame:
     return agg.withColumn("rejected_pct", C.round2(rejected))
 
 
-def record_counts(raw: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Distinct records over ``cols`` with their number of copies (NULL equals NULL, NaN equals NaN).
-
-    Partial aggregation collapses the copies of a record inside each task
-    before the shuffle, so one record repeated very many times stays cheap.
-    """
-    return raw.groupBy(*cols).agg(M.row_count().alias("copies"))
+def record_digest(raw: DataFrame, cols: Sequence[str]) -> Column:
+    """A 256-bit digest that only equal records share (NULL equals NULL, NaN equals NaN, -0.0 equals 0.0)."""
+    kinds = dict(raw.dtypes)
+    values = [(F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) if kinds[c] in ("double", "float")
+               else F.col(c)).alias(c) for c in cols]
+    return F.unhex(F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256))
 
 
 def monthly_volume_profile(raw: DataFrame) -> DataFrame:
     """Per landing month: rows, rows staging keeps, repeated and late rows, pickup range.
 
-    Counts and the pickup range come from one aggregate by month. Repeated
-    rows (copies beyond the first of a record identical in all columns,
-    landing month included) are counted exactly on the rows whose record
-    fingerprint repeats, so unique rows are never shuffled whole.
+    Rows are grouped by month and record digest first and then added up per
+    month, all in one scan. Repeated rows are the copies beyond the first of
+    a record identical in all columns, landing month included.
     """
-    from tripline.operators.duplicates import repeated_candidates
-
     pickup = F.col("tpep_pickup_datetime")
     late = F.coalesce(C.month_text(pickup) != F.col(schema.LANDING_MONTH), F.lit(True))
-    per_month = raw.groupBy(schema.LANDING_MONTH).agg(
-        M.row_count().alias("raw_rows"), F.count_if(_clean_flag()).alias("clean_rows"),
-        F.count_if(late).alias("late_rows"), F.min(pickup).alias("min_pickup"), F.max(pickup).alias("max_pickup"))
-    records = record_counts(repeated_candidates(raw, schema.LANDED_TRIP_COLUMNS), schema.LANDED_TRIP_COLUMNS)
-    repeats = (records.where(F.col("copies") > 1).groupBy(schema.LANDING_MONTH)
-               .agg(F.sum(F.col("copies") - 1).alias("repeated_rows")))
-    return per_month.join(repeats, schema.LANDING_MONTH, "left").select(
-        schema.LANDING_MONTH, "raw_rows", "clean_rows",
-        F.coalesce("repeated_rows", F.lit(0)).cast("long").alias("repeated_rows"),
-        "late_rows", "min_pickup", "max_pickup")
+    records = raw.groupBy(schema.LANDING_MONTH, record_digest(raw, schema.RAW_TRIP_COLUMNS).alias("record")).agg(
+        M.row_count().alias("copies"), F.count_if(_clean_flag()).alias("clean"), F.count_if(late).alias("late"),
+        F.min(pickup).alias("pickup"))
+    return records.groupBy(schema.LANDING_MONTH).agg(
+        F.sum("copies").alias("raw_rows"), F.sum("clean").alias("clean_rows"),
+        F.sum(F.col("copies") - 1).alias("repeated_rows"), F.sum("late").alias("late_rows"),
+        F.min("pickup").alias("min_pickup"), F.max("pickup").alias("max_pickup"))
 
 
 def passenger_count_distribution(raw: DataFrame) -> DataFrame:

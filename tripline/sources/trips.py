@@ -8,7 +8,11 @@ types.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,21 +20,48 @@ from tripline import schema
 
 
 def to_canonical(df: DataFrame, target: T.StructType) -> DataFrame:
-    """Cast ``df`` to ``target`` by column name; missing columns are NULL, extra columns dropped."""
-    present = set(df.columns)
-    return df.select(*[
-        (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in target.fields
-    ])
+    """Cast ``df`` to ``target`` by column name in any case; missing columns are NULL, extra columns dropped.
+
+    NaN becomes NULL in a whole-number column, and a fraction there is an error.
+    """
+    present = {f.name.lower(): f for f in df.schema.fields}
+
+    def cast(f: T.StructField) -> Column:
+        found = present.get(f.name.lower())
+        if found is None:
+            return F.lit(None).cast(f.dataType)
+        c = F.col(f"`{found.name}`")
+        if isinstance(f.dataType, T.IntegralType) and isinstance(found.dataType, (T.DoubleType, T.FloatType)):
+            return (F.when(F.isnan(c), F.lit(None)).when(c != F.floor(c), F.raise_error(
+                F.concat(F.lit(f"{f.name} is not a whole number: "), c.cast("string")))).otherwise(c.cast(f.dataType))
+                    .cast(f.dataType))
+        return c.cast(f.dataType)
+
+    return df.select(*[cast(f).alias(f.name) for f in target.fields])
 
 
 def scan_trips(spark: SparkSession, path: str) -> DataFrame:
     """Every landed trip row at ``path`` (a file, folder or glob) with canonical types, nothing filtered.
 
-    Repeated rows are kept and NaN stays NaN. A path that matches no file
-    raises an error instead of giving an empty table.
+    Monthly files are read with their own types each, and take their
+    ``landing_month`` from their name. Repeated rows are kept and NaN stays
+    NaN. A path that matches no file raises an error instead of giving an
+    empty table.
     """
-    return to_canonical(spark.read.parquet(path), schema.LANDED_TRIP_SCHEMA)
+    found = spark.read.parquet(path)
+    months: dict[str | None, list[str]] = {}
+    for file in found.inputFiles():
+        named = re.search(schema.LANDING_FILE_PREFIX + r"(\d{4}-\d{2})", file)
+        months.setdefault(named and named[1], []).append(unquote(file))
+    if set(months) <= {None}:
+        return to_canonical(found, schema.LANDED_TRIP_SCHEMA)
+    parts = []
+    for month, files in months.items():
+        part = spark.read.parquet(*files)
+        if month:
+            part = part.withColumn(schema.LANDING_MONTH, F.lit(month))
+        parts.append(to_canonical(part, schema.LANDED_TRIP_SCHEMA))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_zones(spark: SparkSession, path: str) -> DataFrame:
