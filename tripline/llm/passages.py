@@ -6,7 +6,7 @@ a band with a probability of 99.7%. Colliding paragraphs are verified by their e
 Jaccard similarity.
 
 Equal paragraphs count as one from the start. Among those that collide, each is
-compared with two of its band first, which joins a large group of near copies
+compared with up to eight of its band first, which joins a large group of near copies
 without comparing all its pairs; after that, only paragraphs of a band that are
 not yet in the same group are compared with one another.
 
@@ -135,14 +135,16 @@ def similar_paragraphs(paragraphs: DataFrame, texts: DataFrame, similarity: floa
     ``texts(doc_id, text)`` has their wording, ``place`` being the line.
     """
     banded = paragraphs.select("key", F.explode("bands").alias("band"))
-    ends = banded.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
+    ends = banded.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high"), *[
+        F.min_by("key", F.xxhash64("key", F.lit(i))).alias(f"p{i}") for i in range(6)]).where("low < high")
+    ends = ends.select("band", F.array_distinct(F.array("low", "high", *[f"p{i}" for i in range(6)])).alias("chosen"))
     colliding = stored(banded.join(ends, "band"), "passage-bands")
     wanted = colliding.select("key").distinct().join(paragraphs, "key").select("key", "doc_id", "place")
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line")).where(
         F.length("line") >= 2 * MIN_WORDS - 1)
     sets = stored(wanted.join(lines, ["doc_id", "place"]).select("key", "line")
                   .mapInArrow(_shingle_sets, "key long, shingles array<long>"), "passage-shingles")
-    first = colliding.select(F.col("key").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a <> b")
+    first = colliding.select(F.col("key").alias("a"), F.explode("chosen").alias("b")).where("a <> b")
     links = stored(_alike(first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
                           sets, similarity), "passage-links")
     roots = components(links).withColumnRenamed("node", "key")
