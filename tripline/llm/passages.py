@@ -7,8 +7,9 @@ Jaccard similarity.
 
 Equal paragraphs count as one from the start. Among those that collide, each is
 compared with up to eight of its band first, which joins a large group of near copies
-without comparing all its pairs; after that, only paragraphs of a band that are
-not yet in the same group are compared with one another.
+without comparing all its pairs. After that, only paragraphs of different groups
+are compared, and only if they share one of their rarest shingles: similar paragraphs
+always do, since too few of their shingles differ.
 
 A repeated passage may stand in the middle of a long paragraph. Runs of words are
 therefore compared too, beginning where a shingle's hash is the smallest within
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.llm.components import components
@@ -128,6 +129,28 @@ def _alike(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return both.where(common / (F.size("x") + F.size("y") - common) >= similarity).select("a", "b")
 
 
+def rarest_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """``(key, size, shingle, after)``: the rarest shingles of each set, and how many of its shingles are less rare.
+
+    Of ``size`` shingles a similar set can lack so many at most; one more is
+    taken, so two similar sets have one of these in common. Shingles of one set
+    only count among the rarest but are left out.
+    """
+    each = sets.select("key", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    seen = each.groupBy("shingle").agg(F.count("*").alias("seen")).where("seen > 1")
+    common = each.join(seen, "shingle").groupBy("key", "size").agg(
+        F.sort_array(F.collect_list(F.struct("seen", "shingle"))).alias("common"))
+    taken = F.floor((1 - similarity) * F.col("size") + 1e-6) + 1 - F.col("size") + F.size("common")
+    return common.select("key", "size", F.size("common").alias("others"), F.posexplode(
+        F.slice("common", 1, F.greatest(taken, F.lit(0)).cast("int"))).alias("at", "found")).select(
+        "key", "size", "found.shingle", (F.col("others") - F.col("at") - 1).alias("after"))
+
+
+def _can_match(similarity: float) -> Column:
+    """Whether two sets can be similar when all that they share is a shingle and some of those ``after`` it."""
+    return F.least("after", "after2") + 1 >= similarity / (1 + similarity) * (F.col("size") + F.col("size2")) - 1e-6
+
+
 def similar_paragraphs(paragraphs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Verified links ``(a, b)`` that connect all similar paragraphs which share a band.
 
@@ -148,14 +171,16 @@ def similar_paragraphs(paragraphs: DataFrame, texts: DataFrame, similarity: floa
     links = stored(_alike(first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
                           sets, similarity), "passage-links")
     roots = components(links).withColumnRenamed("node", "key")
-    grouped = stored(colliding.select("band", "key").join(roots, "key", "left")
-                     .select("band", "key", F.coalesce("root", "key").alias("root")), "passage-groups")
-    groups = grouped.select("band", "root").distinct()
-    apart = groups.join(groups.withColumnRenamed("root", "other"), "band").where("root < other")
-    rest = (apart.join(grouped.withColumnRenamed("key", "a"), ["band", "root"])
-            .join(grouped.select("band", F.col("root").alias("other"), F.col("key").alias("b")), ["band", "other"])
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    return links.union(_alike(rest.join(first, ["a", "b"], "left_anti"), sets, similarity))
+    rare = stored(rarest_shingles(sets, similarity).join(roots, "key", "left")
+                  .withColumn("root", F.coalesce("root", "key")), "passage-rare-shingles")
+    groups = rare.groupBy("shingle", "root").agg(F.max("after").alias("after"), F.min("size").alias("size"))
+    apart = (groups.join(groups.toDF("shingle", "other", "after2", "size2"), "shingle")
+             .where("root < other").where(_can_match(similarity)).select("shingle", "root", "other"))
+    rest = (apart.join(rare.withColumnRenamed("key", "a"), ["shingle", "root"])
+            .join(rare.select("shingle", F.col("root").alias("other"), F.col("key").alias("b"),
+                              F.col("after").alias("after2"), F.col("size").alias("size2")), ["shingle", "other"])
+            .where(_can_match(similarity)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return links.union(_alike(rest, sets, similarity))
 
 
 def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
