@@ -34,7 +34,7 @@ def plan_of(df) -> str:
 @pytest.mark.parametrize("job,columns", [
     (revenue_plan, {"tpep_pickup_datetime", "passenger_count", "trip_distance", "PULocationID",
                             "fare_amount", "total_amount"}),
-    (jobs.quality_report, {"tpep_pickup_datetime", "passenger_count", "trip_distance", "PULocationID",
+    (jobs.check_report, {"tpep_pickup_datetime", "passenger_count", "trip_distance", "PULocationID",
                            "payment_type", "fare_amount"}),
     (jobs.extra_charge_by_hour, {"VendorID", "tpep_pickup_datetime", "passenger_count", "trip_distance",
                                  "fare_amount", "extra"}),
@@ -45,7 +45,7 @@ def test_scan_reads_only_needed_columns(spark, data_root, job, columns):
     assert {f.split(":")[0] for f in read_schema.split(",")} == columns
 
 
-@pytest.mark.parametrize("name", ["revenue_by_zone", "tip_analysis", "route_efficiency", "quality_report",
+@pytest.mark.parametrize("name", ["revenue_by_zone", "tip_analysis", "route_efficiency", "check_report",
                                   "duplicate_trips", "revenue_by_borough_hour", "approx_pace_quantiles_by_zone",
                                   "zone_hour_ranking", "airport_trip_profile", "extra_charge_by_hour",
                                   "zone_flow_balance", "airport_fee_coverage"])

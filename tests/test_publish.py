@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import as_bag
 from tripline import schema
-from tripline.operators import marts
+from tripline.operators import marts, quality
 from tripline.operators import trips as T
 from tripline.plans import jobs, refresh
 from tripline.sources import tables
@@ -51,3 +51,27 @@ def test_silver_table_is_partitioned_by_pickup_date(spark, data_root):
     out = jobs.silver_trips_table(spark, f"{data_root}/sf0.001")
     assert out.columns == schema.ENRICHED_COLUMNS
     assert out.inputFiles() and all("pickup_date=" in f for f in out.inputFiles())
+
+
+def test_marts_last_in_the_given_warehouse(spark, data_root, tmp_path):
+    root, warehouse = f"{data_root}/sf0.001", str(tmp_path / "wh")
+    first = jobs.tip_analysis(spark, root, warehouse)
+    path = tables.current_version_path(spark, "fct_tip_analysis", warehouse)
+    jobs.tip_analysis(spark.newSession(), root, warehouse)  # a later application
+    assert tables.current_version_path(spark, "fct_tip_analysis", warehouse) > path
+    assert as_bag(refresh.read_mart(spark, "fct_tip_analysis", warehouse).collect()) == as_bag(first.collect())
+
+
+def test_rejected_rows_are_stored_beside_bronze(spark, trips_of, tmp_path):
+    bronze = str(tmp_path / "bronze")
+    raw = trips_of({}, {"fare_amount": -1.0}).withColumn("source_month", F.lit("2024-01"))
+    assert [r["reasons"] for r in refresh.quarantine(raw, bronze).collect()] == [["fare_not_positive"]]
+    assert tables.current_version_path(spark, "rejected_trips", f"{bronze}_quarantine").startswith(str(tmp_path))
+    assert refresh.quarantine(trips_of({}).withColumn("source_month", F.lit("2024-01")), bronze).count() == 0
+
+
+def test_a_failed_check_fails_the_job(spark, trips_of, tmp_path):
+    trips_of({"payment_type": 9}).write.parquet(str(tmp_path / "trip_records.parquet"))
+    assert [r["failures"] for r in jobs.check_report(spark, str(tmp_path)).where("not passed").collect()] == [1]
+    with pytest.raises(quality.DataQualityError):
+        jobs.quality_report(spark, str(tmp_path))

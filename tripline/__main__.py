@@ -30,6 +30,7 @@ def _parser() -> argparse.ArgumentParser:
     j = sub.add_parser("job", help="run one job of tripline.plans.jobs over a tables folder")
     j.add_argument("name")
     j.add_argument("--tables", required=True, help="folder holding <table>.parquet")
+    j.add_argument("--warehouse", help="folder where the tables of a job that stores any last")
     j.add_argument("--output", help="write the result as Parquet to this new folder")
     j.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
 
@@ -59,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
         if job is None or args.name.startswith("_"):
             print(f"unknown job {args.name!r}", file=sys.stderr)
             return 2
-        result = job(spark, args.tables)
+        result = job(spark, args.tables, **({"warehouse": args.warehouse} if args.warehouse else {}))
         if args.output:
             result.write.parquet(args.output)
         else:

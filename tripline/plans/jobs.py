@@ -107,12 +107,12 @@ def filter_plausible(spark: SparkSession, root: str) -> DataFrame:
     return T.filter_plausible(enriched(spark, root))
 
 
-def rejected_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine rows staging drops: write them beside bronze, partitioned by landing month, and read back."""
-    out = f"{work_dir(spark, 'quarantine')}/rejected_trips"
-    rejected = T.rejected_trips(raw_trips(spark, root))
-    rejected.write.partitionBy(schema.LANDING_MONTH).parquet(out)
-    return spark.read.schema(rejected.schema).parquet(out).select(*rejected.columns)
+def rejected_trips(spark: SparkSession, root: str, bronze: str | None = None) -> DataFrame:
+    """Quarantine rows staging drops: store them beside ``bronze``, partitioned by landing month, and read back.
+
+    Without a bronze path they go to a new folder of this run.
+    """
+    return RF.quarantine(raw_trips(spark, root), bronze or f"{work_dir(spark, 'run')}/bronze", schema.LANDING_MONTH)
 
 
 def deduplicated_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -125,19 +125,21 @@ def duplicate_trips(spark: SparkSession, root: str) -> DataFrame:
 
 # Marts ----------------------------------------------------------------------
 
-def stored_mart(spark: SparkSession, name: str, mart: DataFrame) -> DataFrame:
-    """Publish a mart as the new version of its table in the session warehouse and read it back in order.
+def stored_mart(spark: SparkSession, name: str, mart: DataFrame, warehouse: str | None = None) -> DataFrame:
+    """Publish a mart as the new version of its table and read it back in order.
 
-    The mart is written unsorted; its order is restored on read.
+    The table lasts in ``warehouse``, where later applications read and replace
+    it; without a path it belongs to this application. The mart is written
+    unsorted; its order is restored on read.
     """
-    warehouse = warehouse_dir(spark)
+    warehouse = warehouse or warehouse_dir(spark)
     path = TB.publish_table(mart, name, warehouse)
     return RF.read_mart(spark, name, warehouse, path)
 
 
-def revenue_by_zone(spark: SparkSession, root: str) -> DataFrame:
+def revenue_by_zone(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """The revenue mart, stored as table fct_revenue_by_zone (replaced whole on each run) and read back."""
-    return stored_mart(spark, "fct_revenue_by_zone", MT.revenue_by_zone(enriched(spark, root), sort=False))
+    return stored_mart(spark, "fct_revenue_by_zone", MT.revenue_by_zone(enriched(spark, root), sort=False), warehouse)
 
 
 def revenue_by_zone_for_period(spark: SparkSession, root: str, start: str = "2024-02-01 00:00:00",
@@ -146,41 +148,39 @@ def revenue_by_zone_for_period(spark: SparkSession, root: str, start: str = "202
     return MT.revenue_by_zone(T.enrich_trips(T.clean_trips(raw_trips(spark, root), start, end)))
 
 
-def tip_analysis(spark: SparkSession, root: str) -> DataFrame:
+def tip_analysis(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """The tip mart, stored as table fct_tip_analysis (replaced whole on each run) and read back."""
-    return stored_mart(spark, "fct_tip_analysis", MT.tip_analysis(enriched(spark, root), sort=False))
+    return stored_mart(spark, "fct_tip_analysis", MT.tip_analysis(enriched(spark, root), sort=False), warehouse)
 
 
 def tip_analysis_all_payments(spark: SparkSession, root: str) -> DataFrame:
     return MT.tip_analysis(enriched(spark, root), labels=None)
 
 
-def route_efficiency(spark: SparkSession, root: str) -> DataFrame:
+def route_efficiency(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """The route mart, stored as table fct_route_efficiency (replaced whole on each run) and read back."""
-    return stored_mart(spark, "fct_route_efficiency", MT.route_efficiency(enriched(spark, root), sort=False))
+    return stored_mart(spark, "fct_route_efficiency", MT.route_efficiency(enriched(spark, root), sort=False), warehouse)
 
 
 def route_efficiency_by_time_of_day(spark: SparkSession, root: str) -> DataFrame:
     return MT.route_efficiency_by_time_of_day(enriched(spark, root))
 
 
-def publish_marts(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the three marts as tables in a new warehouse folder; rows read back per table."""
-    return RF.publish_marts(enriched(spark, root), work_dir(spark, "warehouse"))
+def publish_marts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Publish the three marts as tables in ``warehouse`` (or the application's own); rows read back per table."""
+    return RF.publish_marts(enriched(spark, root), warehouse or warehouse_dir(spark))
 
 
-def silver_trips_table(spark: SparkSession, root: str) -> DataFrame:
+def silver_trips_table(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Store the enriched trips as a table partitioned by pickup date and read it back.
 
-    Range partitioning on (pickup_date, pickup_datetime) before the write
-    gives each task a contiguous slice of days, so each date folder gets a
-    few large files instead of one small file per task.
+    Rows are brought together by date before the write, so each date folder
+    gets a few large files instead of one small file per task. Spark splits
+    busy days and joins quiet ones by their size.
     """
-    warehouse = work_dir(spark, "warehouse")
     e = enriched(spark, root)
-    laid_out = e.repartitionByRange("pickup_date", "pickup_datetime")
-    TB.publish_table(laid_out, "silver_trips", warehouse, partition_by=["pickup_date"])
-    path = TB.current_version_path(spark, "silver_trips", warehouse)
+    path = TB.publish_table(e.hint("rebalance", "pickup_date"), "silver_trips", warehouse or warehouse_dir(spark),
+                            partition_by=["pickup_date"])
     return spark.read.schema(e.schema).parquet(path).select(*e.columns)
 
 
@@ -196,10 +196,14 @@ def incremental_mart_refresh(spark: SparkSession, root: str,
 
 # Checks ---------------------------------------------------------------------
 
-def quality_report(spark: SparkSession, root: str, fail_on_error: bool = False) -> DataFrame:
-    """The six checks on the staging layer; with ``fail_on_error`` a failed check raises instead."""
-    report = Q.quality_report(clean(spark, root))
-    return Q.raise_on_failure(report) if fail_on_error else report
+def check_report(spark: SparkSession, root: str) -> DataFrame:
+    """The six checks on the staging layer, whether they pass or fail."""
+    return Q.quality_report(clean(spark, root))
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The six checks on the staging layer; a failed check fails the run."""
+    return Q.raise_on_failure(check_report(spark, root))
 
 
 def null_check_counts(spark: SparkSession, root: str) -> DataFrame:

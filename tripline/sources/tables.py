@@ -55,7 +55,7 @@ def publish_table(df: DataFrame, name: str, root: str, partition_by: Sequence[st
     writer.parquet(path)
     entry = spark.createDataFrame([(name, version, path, dt.datetime.now())], MANIFEST_SCHEMA)
     entry.coalesce(1).write.mode("append").partitionBy("table_name").parquet(f"{root}/{MANIFEST}")
-    spark.read.parquet(path).createOrReplaceTempView(name)
+    spark.read.schema(df.schema).parquet(path).select(*df.columns).createOrReplaceTempView(name)
     return path
 
 
