@@ -153,3 +153,12 @@ def test_neighbours_against_brute_force(spark):
     got = nearest.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5, list_rows=50).collect()
     right = {(q, int(i)) for q in range(0, 600, 50) for i in np.argsort(((data - data[q]) ** 2).sum(1))[1:6]}
     assert len(got) == 60 and len(right & {(r["query_id"], r["vec_id"]) for r in got}) >= 54
+
+
+def test_neighbours_are_found_when_they_lie_in_many_lists(spark):
+    # Made-up vectors without clusters: a query's neighbours are spread over far more lists than the fewest it reads.
+    data = np.random.default_rng(3).normal(size=(4000, 32))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    got = nearest.nearest_neighbours(vectors, vectors.where("vec_id % 40 = 0"), list_rows=15, probes=8).collect()
+    right = {(q, int(i)) for q in range(0, 4000, 40) for i in np.argsort(((data - data[q]) ** 2).sum(1))[1:11]}
+    assert len(right & {(r["query_id"], r["vec_id"]) for r in got}) >= 900

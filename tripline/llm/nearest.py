@@ -3,8 +3,10 @@
 A bounded sample is halved again and again at the median, which gives lists of
 equal size; their centroids and a graph of near centroids fit in memory. Every
 vector is posted to its nearest list and, when it lies near a boundary, also to
-the others that are almost as near. A query reads the lists whose centroids are
-within a ratio of its nearest one. Centroids are found by walking the graph.
+the others that are almost as near. A query reads the lists of its nearest
+centroids, which are found by walking the graph. How many it reads is measured:
+some queries are compared with every vector, and the number is raised until the
+lists read hold enough of their true neighbours.
 Long lists are read in parts, so a list of equal vectors is spread over many tasks.
 """
 
@@ -33,10 +35,12 @@ class Centroids:
     def nearest(self, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``count`` nearest centroids found by a walk over the graph, and their distances, nearest first."""
         count, n = min(count, len(self.points)), len(vectors)
-        entry = np.linspace(0, len(self.points) - 1, min(len(self.points), 4 * count)).astype(int)
+        # A walk that would look at as many centroids as there are starts from all of them, and ends there.
+        whole = count * self.graph.shape[1] >= len(self.points)
+        entry = np.linspace(0, len(self.points) - 1, len(self.points) if whole else 4 * count).astype(int)
         ids = np.tile(entry, (n, 1))
         found = self._best(vectors, ids, count)
-        for _ in range(32):
+        for _ in range(0 if whole else 32):
             ids = np.concatenate([found[0], self.graph[found[0]].reshape(n, -1)], axis=1)
             better = self._best(vectors, ids, count)
             if np.array_equal(better[0], found[0]):
@@ -73,14 +77,19 @@ def build_centroids(sample: np.ndarray, lists: int, neighbours: int = 12) -> Cen
     return Centroids(points, np.argsort(far, axis=1)[:, :min(neighbours, len(points))])
 
 
-def _posted(vectors: DataFrame, centroids, count: int, ratio: float) -> DataFrame:
+def _within(far: np.ndarray, ratio: float) -> np.ndarray:
+    """Which lists of each row are within ``ratio`` times the distance of its nearest."""
+    return far <= far[:, :1] * ratio + 1e-12
+
+
+def _posted(vectors: DataFrame, centroids, count: int, ratio: float = np.inf) -> DataFrame:
     """``(vec_id, embedding, list)`` for each list within ``ratio`` times the distance of the nearest, up to ``count``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 own = batch.slice(at, 1000)
                 ids, far = centroids.value.nearest(np.stack(own.column(1).to_numpy(zero_copy_only=False)), count)
-                rows, at_list = np.nonzero(far <= far[:, :1] * ratio + 1e-12)
+                rows, at_list = np.nonzero(_within(far, ratio))
                 taken = own.take(pa.array(rows))
                 yield pa.RecordBatch.from_arrays([taken.column(0), taken.column(1), pa.array(ids[rows, at_list])],
                                                  ["vec_id", "embedding", "list"])
@@ -88,15 +97,68 @@ def _posted(vectors: DataFrame, centroids, count: int, ratio: float) -> DataFram
     return vectors.mapInArrow(run, "vec_id long, embedding array<double>, list long")
 
 
+def true_neighbours(vectors: DataFrame, ids: np.ndarray, asked: np.ndarray, k: int) -> DataFrame:
+    """``(query, embedding)``: the ``k`` nearest other vectors of each row of ``asked``, by comparing with every vector."""
+    sent = vectors.sparkSession.sparkContext.broadcast((ids, asked))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own_ids, own = sent.value
+        best = [[] for _ in own]
+        for batch in batches:
+            for at in range(0, batch.num_rows, 10_000):
+                part = batch.slice(at, 10_000)
+                vec_ids, data = part.column(0).to_numpy(), np.stack(part.column(1).to_numpy(zero_copy_only=False))
+                far = (own ** 2).sum(1)[:, None] + (data ** 2).sum(1) - 2 * own @ data.T
+                far[own_ids[:, None] == vec_ids] = np.inf
+                near = np.argpartition(far, k - 1, axis=1)[:, :k] if far.shape[1] > k else np.tile(
+                    np.arange(far.shape[1]), (len(own), 1))
+                for q, found in enumerate(near):
+                    rows = [(far[q, i], vec_ids[i], data[i]) for i in found if np.isfinite(far[q, i])]
+                    best[q] = sorted(best[q] + rows, key=lambda x: x[:2])[:k]
+        rows = [(q, *hit) for q, hits in enumerate(best) for hit in hits]
+        if rows:
+            query, far, vec_id, data = zip(*rows)
+            yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(far), pa.array(vec_id), pa.array(
+                list(data), pa.list_(pa.float64()))], ["query", "far", "vec_id", "embedding"])
+
+    found = vectors.mapInArrow(run, "query long, far double, vec_id long, embedding array<double>")
+    best = found.groupBy("query").agg(F.slice(F.array_sort(F.collect_list(F.struct("far", "vec_id", "embedding"))), 1, k)
+                                      .alias("best"))
+    return best.select("query", F.explode("best.embedding").alias("embedding"))
+
+
+def enough_probes(centroids: Centroids, asked: np.ndarray, truth: tuple[np.ndarray, np.ndarray], replicas: int,
+                  post_ratio: float, probes: int, recall: float) -> int:
+    """The number of lists to read, ``probes`` at least, at which the queries ``asked`` find enough of ``truth``.
+
+    ``truth`` holds true neighbours as query numbers and vectors. The mean
+    share found must exceed ``recall`` by two standard errors.
+    """
+    query, near = truth
+    lists, far = centroids.nearest(near, replicas)
+    posted, n = _within(far, post_ratio), np.bincount(query, minlength=len(asked))
+    while probes < len(centroids.points):
+        read = np.zeros((len(asked), len(centroids.points)), bool)
+        np.put_along_axis(read, centroids.nearest(asked, probes)[0], True, axis=1)
+        met = (read[query[:, None], lists] & posted).any(axis=1)
+        shares = np.bincount(query, met, len(asked))[n > 0] / n[n > 0]
+        if not len(shares) or shares.mean() - 2 * shares.std() / len(shares) ** 0.5 >= recall:
+            break
+        probes += max(1, probes // 8)
+    return min(probes, len(centroids.points))
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, sample_rows: int = 20_000,
                        list_rows: int = 200, max_lists: int = 2048, replicas: int = 4, post_ratio: float = 1.1,
-                       probes: int = 72, probe_ratio: float = 1.8) -> DataFrame:
+                       probes: int = 72, recall: float = 0.9, measured: int = 200) -> DataFrame:
     """Each query's ``k`` nearest other vectors found: ``query_id, rank, vec_id, score``.
 
     Both tables hold ``vec_id`` and ``embedding``; ``score`` is the Euclidean
     distance in double precision and ties go to the smaller ``vec_id``. Null,
     zero and non-finite vectors, and those whose length is not the most common
     one, take no part. The index learns from ``sample_rows`` rows at most, and posts every row.
+    A query reads ``probes`` lists or more: as many as let ``measured`` of the
+    queries find the share ``recall`` of their true neighbours.
     """
     spark = vectors.sparkSession
 
@@ -120,7 +182,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, samp
     lists = min(max_lists, max(1, common["n"] // list_rows))
     centroids = spark.sparkContext.broadcast(build_centroids(data, lists))
     posted = stored(_posted(rows, centroids, replicas, post_ratio), "postings")
-    seeking = stored(_posted(asked, centroids, probes, probe_ratio), "probes")
+    if probes < len(centroids.value.points):
+        tried = asked.orderBy(F.xxhash64("vec_id"), "vec_id").limit(measured).collect()
+        if tried:
+            ids, points = np.array([r["vec_id"] for r in tried]), np.array([r["embedding"] for r in tried])
+            truth = true_neighbours(rows, ids, points, k).collect()
+            if truth:
+                truth = np.array([r["query"] for r in truth]), np.array([r["embedding"] for r in truth])
+                probes = enough_probes(centroids.value, points, truth, replicas, post_ratio, probes, recall)
+    seeking = stored(_posted(asked, centroids, probes), "probes")
 
     def parts(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).alias(name))
