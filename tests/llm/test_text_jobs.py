@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -162,3 +163,75 @@ def test_neighbours_are_found_when_they_lie_in_many_lists(spark):
     got = nearest.nearest_neighbours(vectors, vectors.where("vec_id % 40 = 0"), list_rows=15, probes=8).collect()
     right = {(q, int(i)) for q in range(0, 4000, 40) for i in np.argsort(((data - data[q]) ** 2).sum(1))[1:11]}
     assert len(right & {(r["query_id"], r["vec_id"]) for r in got}) >= 900
+
+
+# The wording of these licences is real, their holders are made up.
+MIT = """MIT License
+
+Copyright (c) 2020 Ada Example
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE."""
+APACHE = """Copyright 2020 Ada Example
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+BSD = """Copyright (c) 2020, Ada Example
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."""
+
+
+@pytest.mark.parametrize("text, licence", [
+    (MIT, "MIT"), (APACHE, "Apache-2.0"), (GPL, "GPL-3.0"), (GPL.replace("version 3", "version 2"), "GPL-2.0"),
+    (BSD, "BSD")])
+def test_licence_texts_in_any_wrapping(text, licence):
+    unwrapped = "\n\n".join(" ".join(p.split()) for p in text.replace("reserved.\n", "reserved.\n\n").split("\n\n"))
+    narrow = "\n".join(textwrap.fill(p, 30) + "\n" for p in unwrapped.split("\n\n"))
+    comment = "\n".join(f" * {line}" for line in text.split("\n"))
+    for form in (text, unwrapped, narrow, comment, f"Some words.\n\n{text}\n\nimport os\n"):
+        assert [hit[0] for hit in licenses.match_rules(licenses.sentence_ids(form))] == [licence]

@@ -1,8 +1,10 @@
 """Recognize licences from the sentences that state them.
 
-Sentences are normalized to their words and looked up among known licence
-sentences. The identifiers found, in their order in the document, are then
-matched against licence rules, longest rules first, each identifier used once.
+Texts are cut at line breaks and punctuation, and the words of one or more pieces
+in a row are looked up among known licence sentences, so a sentence is found
+however its lines are wrapped, also in the comments of a program. The identifiers
+found, in their order in the document, are then matched against licence rules,
+longest rules first, each identifier used once.
 """
 
 from __future__ import annotations
@@ -19,18 +21,33 @@ from tripline.llm.tables import read_table
 #: Known sentences by identifier, as words in lower case. Several sentences can share one.
 SENTENCES = {
     "mit-name": ["released under the mit license", "licensed under the mit license", "the mit license",
-                 "this project is licensed under the mit license"],
+                 "this project is licensed under the mit license", "mit license", "the mit license mit"],
     "mit-grant": ["permission is hereby granted free of charge to any person obtaining a copy of this software and "
-                  "associated documentation files the software to deal in the software without restriction"],
+                  "associated documentation files the software to deal in the software without restriction",
+                  "permission is hereby granted free of charge to any person obtaining a copy of this software and "
+                  "associated documentation files the software to deal in the software without restriction including "
+                  "without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
+                  "copies of the software and to permit persons to whom the software is furnished to do so subject to "
+                  "the following conditions"],
     "mit-notice": ["the above copyright notice and this permission notice shall be included in all copies or "
                    "substantial portions of the software"],
-    "apache-2": ["licensed under the apache license version 2 0"],
+    "apache-2": ["licensed under the apache license version 2 0",
+                 "licensed under the apache license version 2 0 the license"],
+    "apache-2-title": ["apache license version 2 0 january 2004"],
     "apache-compliance": ["you may not use this file except in compliance with the license"],
     "gpl-3": ["this work is licensed under the gnu general public license version 3",
               "licensed under the gnu general public license version 3"],
-    "gpl-free": ["this program is free software you can redistribute it and or modify it under the terms of the gnu "
-                 "general public license as published by the free software foundation either version 3 of the "
-                 "license or at your option any later version"],
+    "gpl-3-title": ["gnu general public license version 3 29 june 2007"],
+    "gpl-3-free": ["this program is free software you can redistribute it and or modify it under the terms of the gnu "
+                   "general public license as published by the free software foundation either version 3 of the "
+                   "license or at your option any later version",
+                   "you can redistribute it and or modify it under the terms of the gnu general public license as "
+                   "published by the free software foundation either version 3 of the license or at your option any "
+                   "later version"],
+    "gpl-2-title": ["gnu general public license version 2 june 1991"],
+    "gpl-2-free": ["you can redistribute it and or modify it under the terms of the gnu general public license as "
+                   "published by the free software foundation either version 2 of the license or at your option any "
+                   "later version"],
     "cc-by-nc-4": ["licensed under cc by nc 4 0", "this work is licensed under cc by nc 4 0"],
     "cc-by-4": ["licensed under cc by 4 0", "this work is licensed under cc by 4 0"],
     "cc-by-sa-4": ["licensed under cc by sa 4 0", "this work is licensed under cc by sa 4 0"],
@@ -40,10 +57,18 @@ SENTENCES = {
 }
 #: Licence and the sentence identifiers that state it, in order; earlier rules win.
 RULES = [
+    ("MIT", ("mit-name", "reserved", "mit-grant", "mit-notice")),
     ("MIT", ("mit-name", "mit-grant", "mit-notice")),
+    ("MIT", ("reserved", "mit-grant", "mit-notice")),
     ("MIT", ("mit-grant", "mit-notice")),
+    ("Apache-2.0", ("reserved", "apache-2", "apache-compliance")),
     ("Apache-2.0", ("apache-2", "apache-compliance")),
-    ("GPL-3.0", ("gpl-free",)),
+    ("BSD", ("reserved", "bsd-grant")),
+    ("Apache-2.0", ("apache-2-title",)),
+    ("GPL-3.0", ("gpl-3-title",)),
+    ("GPL-3.0", ("gpl-3-free",)),
+    ("GPL-2.0", ("gpl-2-title",)),
+    ("GPL-2.0", ("gpl-2-free",)),
     ("GPL-3.0", ("gpl-3",)),
     ("MIT", ("mit-grant",)),
     ("MIT", ("mit-name",)),
@@ -54,34 +79,50 @@ RULES = [
     ("BSD", ("bsd-grant",)),
     ("proprietary", ("reserved",)),
 ]
-SENTENCE_END = re.compile(r"\n+|[.!?;:](?=\W*\s)")
+PIECE_END = re.compile(r"\n+|[.!?;:](?=\W*\s)")
 WORD = re.compile(r"[^\W_]+")
 KNOWN = {s: k for k, own in SENTENCES.items() for s in own}
-STARTS = {s.split()[0] for s in KNOWN}
-
-
-def sentence_ids(text: str) -> list[tuple[int, str]]:
-    """``(sentence number, identifier)`` of the known sentences of a text."""
-    found = []
-    for i, sentence in enumerate(SENTENCE_END.split(text)):
-        first = WORD.search(sentence)
-        if first and first.group().lower() in STARTS:
-            known = KNOWN.get(" ".join(WORD.findall(sentence.lower())))
-            if known:
-                found.append((i, known))
+#: The beginnings of known sentences, word by word.
+BEGINNINGS = {s[:m.end()] for s in KNOWN for m in WORD.finditer(s)}
+
+
+def _known_from(pieces: list[str], at: int) -> tuple[int, str] | None:
+    """Last piece and identifier of the longest known sentence that begins with piece ``at``."""
+    words, found = [], None
+    for end in range(at, len(pieces)):
+        more = WORD.findall(pieces[end].lower())
+        words += more
+        said = " ".join(words)
+        if said not in BEGINNINGS:
+            break
+        if more and said in KNOWN:
+            found = end, KNOWN[said]
     return found
 
 
-def match_rules(found: list[tuple[int, str]]) -> list[tuple[str, int, int]]:
-    """``(licence, first sentence, last sentence)`` for each rule that applies, in text order."""
-    ids, used, out = [k for _, k in found], [False] * len(found), []
+def sentence_ids(text: str) -> list[tuple[int, int, str]]:
+    """``(first piece, last piece, identifier)`` of the known sentences of a text."""
+    found, pieces, at = [], PIECE_END.split(text), 0
+    while at < len(pieces):
+        first = WORD.search(pieces[at])
+        known = _known_from(pieces, at) if first and first.group().lower() in BEGINNINGS else None
+        if known:
+            found.append((at, *known))
+            at = known[0]
+        at += 1
+    return found
+
+
+def match_rules(found: list[tuple[int, int, str]]) -> list[tuple[str, int, int]]:
+    """``(licence, first piece, last piece)`` for each rule that applies, in text order."""
+    ids, used, out = [k for *_, k in found], [False] * len(found), []
     for licence, rule in RULES:
         for at in range(len(ids) - len(rule) + 1):
             span = range(at, at + len(rule))
             if tuple(ids[at:at + len(rule)]) == rule and not any(used[i] for i in span):
                 for i in span:
                     used[i] = True
-                out.append((licence, found[at][0], found[span[-1]][0]))
+                out.append((licence, found[at][0], found[span[-1]][1]))
     return sorted(out, key=lambda x: x[1:])
 
 
@@ -89,7 +130,8 @@ def licences(docs: DataFrame) -> DataFrame:
     """Rows ``(doc_id, licence, first_sentence, last_sentence)`` for every licence stated in a text.
 
     Null, empty and unlicensed texts give no row; repeated documents give
-    repeated rows. Sentences are numbered from 0. Other columns are ignored.
+    repeated rows. Sentences are numbered from 0, a line break or punctuation
+    mark ending each. Other columns are ignored.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("licence", pa.string()), ("first_sentence", pa.int32()),
                         ("last_sentence", pa.int32())])
