@@ -235,3 +235,13 @@ def test_licence_texts_in_any_wrapping(text, licence):
     comment = "\n".join(f" * {line}" for line in text.split("\n"))
     for form in (text, unwrapped, narrow, comment, f"Some words.\n\n{text}\n\nimport os\n"):
         assert [hit[0] for hit in licenses.match_rules(licenses.sentence_ids(form))] == [licence]
+
+
+def test_long_secrets_are_replaced_to_their_end(docs_of):
+    # Made-up credentials: letters and digits in one piece, a signed web token and a long access key.
+    rng = random.Random(4)
+    made = ["".join(rng.choices("abcdefghijkmnpqrstuvwxyzABCDEFGH23456789", k=n)) for n in (300, 5000, 36, 220, 83, 120)]
+    texts = [f'token = "{made[0]}".', f"password={made[1]}. End", f"token: {'.'.join(made[2:5])}", f"sk_live_{made[5]} x"]
+    got = [r["text"] for r in surrogates.replace_personal_data(docs_of(*texts), "key").orderBy("doc_id").collect()]
+    assert [len(t) for t in got] == [len(t) for t in texts] and got[1].endswith(". End")
+    assert not any(secret[at:at + 12] in text for text in got for secret in made for at in range(0, len(secret) - 11, 12))

@@ -25,8 +25,8 @@ ASSIGNED = r"""(?i:token|secret|password|passwd|api[_-]?key)["']? ?[:=] ?["']?""
 #: What is detected, by kind. A value's kind is the first whose pattern matches it whole.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
-    "secret": ASSIGNED + r"[A-Za-z0-9+/_.~-]{5,200}[A-Za-z0-9+/=_~-]",
-    "access_key": r"(?:AKIA|ASIA|ghp_|gho_|sk_live_|xox[bp]-)[A-Za-z0-9-]{16,80}",
+    "secret": ASSIGNED + r"[A-Za-z0-9+/_.~-]{5,}[A-Za-z0-9+/=_~-]",
+    "access_key": r"(?:AKIA|ASIA|ghp_|gho_|sk_live_|xox[bp]-)[A-Za-z0-9-]{16,}",
     "ip": r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4}",
     "card": r"\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{1,7}",
