@@ -245,3 +245,14 @@ def test_long_secrets_are_replaced_to_their_end(docs_of):
     got = [r["text"] for r in surrogates.replace_personal_data(docs_of(*texts), "key").orderBy("doc_id").collect()]
     assert [len(t) for t in got] == [len(t) for t in texts] and got[1].endswith(". End")
     assert not any(secret[at:at + 12] in text for text in got for secret in made for at in range(0, len(secret) - 11, 12))
+
+
+def test_names_are_replaced_without_their_title_too(docs_of):
+    # Made-up people.
+    texts = ["Smith's car. Mr. John Smith called. Smith said: JOHN, Smithson and a smith met Mr. Smith's aunt. Smith",
+             "Smith has no title here."]
+    got = [r["text"] for r in surrogates.replace_personal_data(docs_of(*texts), "key").orderBy("doc_id").collect()]
+    given, surname = got[0].split("Mr. ")[1].split()[:2]
+    assert "Smith" not in (given, surname) and got[1] == texts[1]
+    assert got[0] == (f"{surname}'s car. Mr. {given} {surname} called. {surname} said: {given.upper()}, Smithson and a "
+                      f"smith met Mr. {surname}'s aunt. {surname}")

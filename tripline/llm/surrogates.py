@@ -4,7 +4,8 @@ Every detected value gets one surrogate for the whole corpus, drawn from a keyed
 hash, so that all mentions of a person, number or address stay mentions of one
 and the same. Digits become digits and letters letters, punctuation and case
 and country codes stay, a card number that passes its check digit test passes it afterwards,
-and a name keeps its gender and script. Surrogates are then checked against each
+and a name keeps its gender and script. Names are known by the titles before them;
+their other mentions in the same text are replaced too. Surrogates are then checked against each
 other and against the real values, and redrawn until all differ.
 
 Everything runs as Spark expressions. Only the detected values and the texts
@@ -21,6 +22,10 @@ from tripline.llm.tables import read_table, stored
 MEN = r"Mr|Mister|Herr|Herrn|Monsieur|Señor|Sr|Signor|господин|г-н"
 WOMEN = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|госпожа|г-жа"
 NAMED = rf"(?:{MEN}|{WOMEN})\.? "
+#: A capitalized word without the ending of a possessive.
+NAME = r"\p{Lu}(?:\p{L}|['-](?!s?(?!\p{L}))){1,40}"
+#: Cuts a text into capitalized words and what lies between them.
+WORDS = rf"(?s)(?<![\p{{L}}\p{{N}}]){NAME}(?!\p{{L}})|.[^\p{{Lu}}]*+"
 ASSIGNED = r"""(?i:token|secret|password|passwd|api[_-]?key)["']? ?[:=] ?["']?"""
 #: What is detected, by kind. A value's kind is the first whose pattern matches it whole.
 PATTERNS = {
@@ -32,7 +37,7 @@ PATTERNS = {
     "card": r"\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{1,7}",
     "national_id": r"\d{3}-\d{2}-\d{4}",
     "account": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?",
-    "name": NAMED + r"\p{Lu}[\p{L}'-]{1,40}(?: \p{Lu}[\p{L}'-]{1,40})?",
+    "name": rf"{NAMED}{NAME}(?: {NAME})?",
 }
 DETECT = r"(?<![\p{L}\p{N}+])(?:" + "|".join(PATTERNS.values()) + r")(?![\p{L}\p{N}])"
 #: Given names and syllables of surnames, by script.
@@ -143,6 +148,15 @@ def _shown_like(shown: Column, plain: Column, kind: Column) -> Column:
             .when((kind == "email") | kind.rlike("^(?:given|surname)"), word).otherwise(plain))
 
 
+def _renamed(text: Column, names: Column) -> Column:
+    """``text`` with the surrogates of those capitalized words that are among ``names(value, kind, surrogate)``."""
+    def word(w: Column) -> Column:
+        known = F.get(F.filter(names, lambda n: n["value"] == F.lower(w)), F.lit(0))
+        return F.coalesce(_shown_like(w, known["surrogate"], F.lit("surname")), w)
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(WORDS), F.lit(0)), word), "")
+
+
 def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     """``(kind, value, surrogate)`` for distinct ``(kind, value)`` rows; no surrogate repeats or equals a real value."""
     drawn = stored(values.select("kind", "value", F.lit(0).alias("draw")), "surrogates")
@@ -180,14 +194,18 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
                    .select("id", "at", "nth", "part.*").dropDuplicates(["id", "at", "nth"]), "personal-data")
     surrogates = assign_surrogates(parts.select("kind", "value").distinct(), key)
     shown = F.concat("before", _shown_like(F.col("shown"), F.col("surrogate"), F.col("kind")))
-    texts = (parts.join(surrogates, ["kind", "value"]).select("id", F.struct("at", "nth", shown.alias("new")).alias("x"))
-             .groupBy("id").agg(F.sort_array(F.collect_list("x")).alias("new")))
+    name = F.when(F.col("kind").rlike("^(?:given|surname)"), F.struct("value", "kind", "surrogate"))
+    texts = (parts.join(surrogates, ["kind", "value"])
+             .select("id", F.struct("at", "nth", shown.alias("new")).alias("x"), name.alias("name")).groupBy("id")
+             .agg(F.sort_array(F.collect_list("x")).alias("new"), F.sort_array(F.collect_set("name")).alias("names")))
     # The texts between the matches and the new values take turns; parts of one match follow each other directly.
     between = F.split("text", DETECT, -1)
-    rebuilt = F.concat(between[0], F.array_join(F.transform("_new", lambda x, i: F.concat(
+    between = F.when(F.size("_names") == 0, between).otherwise(
+        F.transform(between, lambda t: _renamed(t, F.col("_names"))))
+    rebuilt = F.concat(F.col("_between")[0], F.array_join(F.transform("_new", lambda x, i: F.concat(
         x["new"], F.when((i + 1 < F.size("_new")) & (F.get("_new", i + 1)["at"] == x["at"]), "").otherwise(
             F.get(F.col("_between"), x["at"] + 1)))), ""))
-    named = texts.select(F.col("id").alias("_id"), F.col("new").alias("_new"))
+    named = texts.select(F.col("id").alias("_id"), F.col("new").alias("_new"), F.col("names").alias("_names"))
     changed = (found.join(named, F.sha2("text", 256) == F.col("_id")).withColumn("_between", between)
                .withColumn("text", rebuilt).select(*docs.columns))
     return marked.where("not found").select("row.*").union(changed)
