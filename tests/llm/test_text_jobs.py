@@ -8,6 +8,7 @@ import textwrap
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tripline.llm import (chat, decontamination, licenses, nearest, packing, passages, quality, simhash, surrogates,
                           toxicity)
 from tripline.llm.components import components
@@ -256,3 +257,11 @@ def test_names_are_replaced_without_their_title_too(docs_of):
     assert "Smith" not in (given, surname) and got[1] == texts[1]
     assert got[0] == (f"{surname}'s car. Mr. {given} {surname} called. {surname} said: {given.upper()}, Smithson and a "
                       f"smith met Mr. {surname}'s aunt. {surname}")
+
+
+def test_near_duplicates_go_by_row_when_ids_repeat(spark):
+    one, two, three = prose(50, 300), prose(51, 300), prose(52, 300)
+    rows = [(0, one), (1, one.upper()), (1, two), (2, three), (2, three), (2, three.upper()), (3, three), (None, one)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    got = sorted((-1 if r["doc_id"] is None else r["doc_id"], r["text"].lower()) for r in kept.collect())
+    assert got == [(-1, one), (0, one), (1, two), (2, three)]

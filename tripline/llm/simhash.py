@@ -25,7 +25,7 @@ from itertools import accumulate, combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.llm.components import components
@@ -64,17 +64,21 @@ def fingerprint(text: str | None, words: int = 3, seed: int = 42) -> int:
     return int(np.packbits(bits, bitorder="little").view(np.uint64)[0])
 
 
-def with_fingerprint(docs: DataFrame, words: int = 3, seed: int = 42) -> DataFrame:
-    """Rows ``(doc_id, bits)`` for all documents, ``bits`` being the fingerprint as a signed long."""
+def with_fingerprint(docs: DataFrame, words: int = 3, seed: int = 42, kept: tuple[str, ...] = ()) -> DataFrame:
+    """Rows ``(doc_id, bits)`` for all documents, ``bits`` being the fingerprint as a signed long.
+
+    The text columns named in ``kept`` stand between the two.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = np.fromiter((fingerprint(t.as_py(), words, seed) for t in batch.column(1)), np.uint64,
+            bits = np.fromiter((fingerprint(t.as_py(), words, seed) for t in batch.columns[-1]), np.uint64,
                                batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(bits.view(np.int64))],
+                                             ["doc_id", *kept, "bits"])
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(run, "doc_id long, bits long"))
+    return (docs.select(F.col("doc_id").cast("long"), *kept, F.col("text").cast("string"))
+            .mapInArrow(run, ", ".join(["doc_id long", *(f"{c} string" for c in kept), "bits long"])))
 
 
 @lru_cache(1)
@@ -161,6 +165,16 @@ def links(bits: DataFrame, distance: int = 3) -> DataFrame:
     return seek.join(found, "key").where(near & (exact_tables | (F.shiftright("key", 50) > 2))).select("a", "b")
 
 
+def _least_of_component(marked: DataFrame, value: Column, distance: int) -> DataFrame:
+    """``(bits, least)``: the smallest ``value`` among the rows whose fingerprints can be reached from ``bits``."""
+    distinct = stored(marked.groupBy("bits").agg(F.min(value).alias("least")), "distinct-fingerprints")
+    roots = stored(components(links(distinct, distance)), "fingerprint-roots")
+    rooted = distinct.join(roots.withColumnRenamed("node", "bits"), "bits", "left") \
+        .withColumn("root", F.coalesce("root", "bits"))
+    named = rooted.groupBy("root").agg(F.min("least").alias("least"))
+    return rooted.select("bits", "root").join(named, "root").select("bits", "least")
+
+
 def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3, seed: int = 42) -> DataFrame:
     """Rows ``(doc_id, bits, component_id)`` for all documents.
 
@@ -171,13 +185,28 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3, seed: in
     id. Other columns are ignored.
     """
     marked = stored(with_fingerprint(docs, words, seed), "fingerprints")
-    distinct = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
-    roots = stored(components(links(distinct, distance)), "fingerprint-roots")
-    rooted = distinct.join(roots.withColumnRenamed("node", "bits"), "bits", "left") \
-        .withColumn("root", F.coalesce("root", "bits"))
-    named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    return marked.join(rooted.select("bits", "root").join(named, "root"), "bits").select("doc_id", "bits",
-                                                                                        "component_id")
+    named = _least_of_component(marked, F.col("doc_id"), distance).withColumnRenamed("least", "component_id")
+    return marked.join(named, "bits").select("doc_id", "bits", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3, seed: int = 42) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates: that of the smallest ``doc_id``.
+
+    An id may repeat. Its different texts count as documents of their own, the
+    smallest digest going first within a group, and one of its rows with equal texts stays.
+    Rows without an id all stay.
+    """
+    keys = ["doc_id", "_digest"]
+    keyed = docs.withColumn("_digest", F.coalesce(F.sha2("text", 256), F.lit("")))
+    marked = stored(with_fingerprint(keyed, words, seed, ("_digest",)), "fingerprints")
+    row = F.when(F.col("doc_id").isNotNull(), F.struct(*keys))
+    first = _least_of_component(marked, row, distance)
+    counted = marked.where("doc_id is not null").join(first, "bits").groupBy(*keys).agg(
+        F.min(row == F.col("least")).alias("stays"), F.count("*").alias("n"))
+    # Most rows are neither dropped nor repeated; they pass without being grouped.
+    others = stored(counted.where("n > 1 or not stays"), "repeated-documents")
+    once = keyed.join(others.where("stays").select(*keys), keys).dropDuplicates(keys)
+    return keyed.join(others, keys, "left_anti").select(*docs.columns).union(once.select(*docs.columns))
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
