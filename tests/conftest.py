@@ -12,7 +12,7 @@ import pytest
 from tripline import schema
 from tripline.session import build_session
 
-TABLES = ("trip_records", "taxi_zones", "landing_files", "load_ledger")
+TABLES = ("trip_records", "taxi_zones", "landing_files", "load_ledger", "surcharge_rules", "public_holidays")
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,7 @@
 
 Each job takes a session and a folder holding the tables as
 ``<folder>/<table>.parquet`` (``trip_records``, ``taxi_zones``,
-``landing_files``, ``load_ledger``) and returns the job's result as a
+``landing_files``, ``load_ledger``, ``surcharge_rules``, ``public_holidays``) and returns the job's result as a
 DataFrame. Jobs that write put their output in a new folder below the
 session's checkpoint folder (see ``tripline.session.work_dir``).
 """
@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from tripline import schema
 from tripline.operators import approx as AP
+from tripline.operators import audits as AU
 from tripline.operators import duplicates as D
+from tripline.operators import forecasts as FC
 from tripline.operators import marts as MT
 from tripline.operators import profiling as P
 from tripline.operators import quality as Q
@@ -278,6 +280,29 @@ def weekday_hour_demand(spark: SparkSession, root: str) -> DataFrame:
     return P.weekday_hour_demand(clean(spark, root))
 
 
+# Audits and forecasts -------------------------------------------------------
+
+def night_surcharge_check(spark: SparkSession, root: str) -> DataFrame:
+    return AU.night_surcharge_check(raw_trips(spark, root), spark.read.parquet(table_path(root, "surcharge_rules")),
+                                    spark.read.parquet(table_path(root, "public_holidays")))
+
+
+def overcharged_trips(spark: SparkSession, root: str, factor: float = 3.0, min_trips: int = 10) -> DataFrame:
+    return AU.overcharged_trips(enriched(spark, root), factor, min_trips)
+
+
+def vendor_feed_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return AU.vendor_feed_gaps(raw_trips(spark, root))
+
+
+def zone_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return FC.zone_demand_forecast(clean(spark, root))
+
+
+def trip_duration_estimate(spark: SparkSession, root: str) -> DataFrame:
+    return FC.trip_duration_estimate(enriched(spark, root))
+
+
 # Revenue and tipping reports ------------------------------------------------
 
 def monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
