@@ -31,8 +31,9 @@ PIECES = "doc_id long, piece int, start long, length int, ids binary, ids_crc32
 RUNS = "length int, first long, last long, per int, sequence long, base int"
 #: Three characters of white space with a blank among them can form tokens across blanks.
 WIDE_SPACE = re.compile(r"\s\s\s")
-#: Distinct words whose ids a Python worker keeps, about 250 MB; the store starts anew when it is full.
-WORDS_KEPT = 1_200_000
+#: Distinct words whose ids a Python worker keeps, about 250 MB; the store starts anew when it is full. Longer
+#: words, such as whole lines of a script without blanks, hardly come again and are not kept.
+WORDS_KEPT, LONGEST_KEPT = 1_200_000, 32
 
 
 class WordIds(dict):
@@ -46,9 +47,11 @@ class WordIds(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= WORDS_KEPT:
-            self.clear()
-        found = self[word] = self.ids(" " + word)
+        found = self.ids(" " + word)
+        if len(word) <= LONGEST_KEPT:
+            if len(self) >= WORDS_KEPT:
+                self.clear()
+            self[word] = found
         return found
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.llm.components import components
+from tripline.llm.membership import flagged
 from tripline.llm.tables import read_table, stored
 
 #: (lowest bit, bits) of the segments.
@@ -196,17 +197,20 @@ def without_near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3,
     smallest digest going first within a group, and one of its rows with equal texts stays.
     Rows without an id all stay.
     """
-    keys = ["doc_id", "_digest"]
-    keyed = docs.withColumn("_digest", F.coalesce(F.sha2("text", 256), F.lit("")))
-    marked = stored(with_fingerprint(keyed, words, seed, ("_digest",)), "fingerprints")
+    keys = ["doc_id", "digest"]
+    keyed = docs.select(F.struct("*").alias("row"), "doc_id", "text", F.coalesce(F.sha2("text", 256), F.lit("")).alias("digest"))
+    marked = stored(with_fingerprint(keyed, words, seed, ("digest",)), "fingerprints")
     row = F.when(F.col("doc_id").isNotNull(), F.struct(*keys))
     first = _least_of_component(marked, row, distance)
     counted = marked.where("doc_id is not null").join(first, "bits").groupBy(*keys).agg(
         F.min(row == F.col("least")).alias("stays"), F.count("*").alias("n"))
-    # Most rows are neither dropped nor repeated; they pass without being grouped.
+    # Most rows are neither dropped nor repeated; they pass without a shuffle of their texts.
     others = stored(counted.where("n > 1 or not stays"), "repeated-documents")
-    once = keyed.join(others.where("stays").select(*keys), keys).dropDuplicates(keys)
-    return keyed.join(others, keys, "left_anti").select(*docs.columns).union(once.select(*docs.columns))
+    sorted_out = flagged(keyed, others, keys, "listed")
+    maybe = sorted_out.where("listed")
+    once = maybe.join(others.where("stays").select(*keys), keys).dropDuplicates(keys)
+    return sorted_out.where("not listed").select("row").union(maybe.join(others, keys, "left_anti").select("row")).union(
+        once.select("row")).select("row.*")
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

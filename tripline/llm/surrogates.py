@@ -6,7 +6,8 @@ and the same. Digits become digits and letters letters, punctuation and case
 and country codes stay, a card number that passes its check digit test passes it afterwards,
 and a name keeps its gender and script. Names are known by the titles before them;
 their other mentions in the same text are replaced too. Surrogates are then checked against each
-other and against the real values, and redrawn until all differ.
+other and against the real values, and those that clash are drawn again. Where a format
+is so full that drawing leads nowhere, its last values trade places with each other.
 
 Everything runs as Spark expressions. Only the detected values and the texts
 that hold any are shuffled.
@@ -14,7 +15,7 @@ that hold any are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripline.llm.tables import read_table, stored
@@ -30,8 +31,8 @@ ASSIGNED = r"""(?i:token|secret|password|passwd|api[_-]?key)["']? ?[:=] ?["']?""
 #: What is detected, by kind. A value's kind is the first whose pattern matches it whole.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
-    "secret": ASSIGNED + r"[A-Za-z0-9+/_.~-]{5,}[A-Za-z0-9+/=_~-]",
-    "access_key": r"(?:AKIA|ASIA|ghp_|gho_|sk_live_|xox[bp]-)[A-Za-z0-9-]{16,}",
+    "secret": ASSIGNED + r"(?=[+/=_.~-]*+[A-Za-z0-9])[A-Za-z0-9+/_.~-]{5,}[A-Za-z0-9+/=_~-]",
+    "access_key": r"(?:AKIA|ASIA|ghp_|gho_|sk_live_|xox[bp]-)(?=-*+[A-Za-z0-9])[A-Za-z0-9-]{16,}",
     "ip": r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4}",
     "card": r"\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{1,7}",
@@ -157,24 +158,53 @@ def _renamed(text: Column, names: Column) -> Column:
     return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(WORDS), F.lit(0)), word), "")
 
 
-def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
-    """``(kind, value, surrogate)`` for distinct ``(kind, value)`` rows; no surrogate repeats or equals a real value."""
-    drawn = stored(values.select("kind", "value", F.lit(0).alias("draw")), "surrogates")
+def _traded(left: DataFrame, settled: DataFrame) -> DataFrame:
+    """Surrogates for values whose format has no free one: each gets the next value of its kind and format.
+
+    A value that is alone trades with one that has a surrogate already, whose row is replaced.
+    """
+    def shaped(rows: DataFrame) -> DataFrame:
+        shape = F.regexp_replace(F.regexp_replace(F.regexp_replace("value", "[0-9]", "0"), "[a-z]", "a"), "[A-Z]", "A")
+        return rows.select("kind", "value", shape.alias("shape"))
+
+    alone = shaped(left).groupBy("kind", "shape").agg(F.count("*").alias("n")).where("n = 1").select("kind", "shape")
+    partner = shaped(settled).join(alone, ["kind", "shape"], "left_semi").groupBy("kind", "shape").agg(
+        F.min("value").alias("value")).select("kind", "value", "shape")
+    # Sorted ranges keep a crowded format from being put in order by one task.
+    group = ["kind", "shape", "range"]
+    rows = shaped(left).union(partner).withColumn("range", F.when(
+        F.length("value") > 3, F.substring("value", 1, 2)).otherwise(""))
+    few = rows.groupBy(*group).agg(F.count("*").alias("n"))
+    rows = rows.join(few, group).withColumn("range", F.when(F.col("n") > 1, F.col("range")).otherwise("few"))
+    order = Window.partitionBy(*group).orderBy("value")
+    following = F.coalesce(F.lead("value").over(order), F.first("value").over(order))
+    return rows.select("kind", "value", following.alias("surrogate"))
+
+
+def assign_surrogates(values: DataFrame, key: str, rounds: int = 8) -> DataFrame:
+    """``(kind, value, surrogate)`` for distinct ``(kind, value)`` rows; no surrogate repeats.
+
+    Nor does one equal a real value, unless a format is full: after ``rounds``
+    rounds, drawing ends when a round brings nothing, and what is left trades places.
+    """
+    left, settled, turn = stored(values.select("kind", "value"), "surrogates"), None, 0
+    real = left.select("kind", F.col("value").alias("surrogate"))
     while True:
-        seed = F.sha2(F.concat_ws("\u0001", F.lit(key), "kind", "value", F.col("draw").cast("string")), 256)
-        made = stored(drawn.withColumn("seed", seed).withColumn(
-            "surrogate", _surrogate(F.col("kind"), F.col("value"), F.col("seed"), F.col("draw"))).drop("seed"),
-            "surrogates")
-        shared = (made.groupBy("kind", "surrogate").agg(F.min("value").alias("first"), F.count("*").alias("n"))
-                  .where("n > 1"))
-        real = values.select("kind", F.col("value").alias("surrogate"))
-        clashes = (made.join(shared, ["kind", "surrogate"]).where("value <> first").select("kind", "value")
-                   .union(made.join(real, ["kind", "surrogate"], "left_semi").select("kind", "value")).distinct())
-        clashes = stored(clashes.withColumn("again", F.lit(1)), "clashes")
-        if clashes.isEmpty():
-            return made.select("kind", "value", "surrogate")
-        drawn = made.join(clashes, ["kind", "value"], "left").select(
-            "kind", "value", (F.col("draw") + F.coalesce("again", F.lit(0))).alias("draw"))
+        seed = F.sha2(F.concat_ws("\u0001", F.lit(key), "kind", "value", F.lit(str(turn))), 256)
+        drawn = left.withColumn("seed", seed).select("kind", "value", _surrogate(
+            F.col("kind"), F.col("value"), F.col("seed"), F.lit(turn)).alias("surrogate"))
+        taken = real if settled is None else real.union(settled.select("kind", "surrogate"))
+        free = drawn.join(taken, ["kind", "surrogate"], "left_anti").groupBy("kind", "surrogate").agg(
+            F.min("value").alias("value")).select("kind", "value", "surrogate")
+        free = stored(free, "surrogates")
+        settled = free if settled is None else settled.union(free)
+        left = stored(left.join(free, ["kind", "value"], "left_anti"), "surrogates")
+        turn += 1
+        if left.isEmpty():
+            return settled
+        if turn >= rounds and free.isEmpty():
+            traded = stored(_traded(left, settled), "surrogates")
+            return settled.join(traded, ["kind", "value"], "left_anti").union(traded)
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -187,7 +217,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     # Detection is the dear part: mark the texts once, in a copy of the rows, instead of searching for each use.
     marked = stored(docs.select(F.struct("*").alias("row"), F.coalesce(F.col("text").rlike(DETECT), F.lit(False))
                                 .alias("found")), "marked-texts")
-    found = marked.where("found").select("row.*")
+    found = marked.where("found").select("row", F.col("row.text").alias("text"))
     matches = F.transform(F.regexp_extract_all("text", F.lit(DETECT), F.lit(0)), _parts)
     parts = stored(found.select(F.sha2("text", 256).alias("id"), F.posexplode(matches).alias("at", "parts"))
                    .select("id", "at", F.posexplode("parts").alias("nth", "part"))
@@ -200,15 +230,14 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
              .agg(F.sort_array(F.collect_list("x")).alias("new"), F.sort_array(F.collect_set("name")).alias("names")))
     # The texts between the matches and the new values take turns; parts of one match follow each other directly.
     between = F.split("text", DETECT, -1)
-    between = F.when(F.size("_names") == 0, between).otherwise(
-        F.transform(between, lambda t: _renamed(t, F.col("_names"))))
-    rebuilt = F.concat(F.col("_between")[0], F.array_join(F.transform("_new", lambda x, i: F.concat(
-        x["new"], F.when((i + 1 < F.size("_new")) & (F.get("_new", i + 1)["at"] == x["at"]), "").otherwise(
-            F.get(F.col("_between"), x["at"] + 1)))), ""))
-    named = texts.select(F.col("id").alias("_id"), F.col("new").alias("_new"), F.col("names").alias("_names"))
-    changed = (found.join(named, F.sha2("text", 256) == F.col("_id")).withColumn("_between", between)
-               .withColumn("text", rebuilt).select(*docs.columns))
-    return marked.where("not found").select("row.*").union(changed)
+    between = F.when(F.size("names") == 0, between).otherwise(
+        F.transform(between, lambda t: _renamed(t, F.col("names"))))
+    rebuilt = F.concat(F.col("between")[0], F.array_join(F.transform("new", lambda x, i: F.concat(
+        x["new"], F.when((i + 1 < F.size("new")) & (F.get("new", i + 1)["at"] == x["at"]), "").otherwise(
+            F.get(F.col("between"), x["at"] + 1)))), ""))
+    changed = (found.join(texts, F.sha2("text", 256) == F.col("id")).withColumn("between", between)
+               .select(F.col("row").withField("text", rebuilt).alias("row")))
+    return marked.where("not found").select("row").union(changed).select("row.*")
 
 
 def documents_without_personal_data(spark: SparkSession, folder: str, key: str = "tripline") -> DataFrame:
