@@ -21,8 +21,9 @@ MIN_QUALITY = 0.3
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose compression score reaches ``MIN_QUALITY``."""
-    scored = quality.score(docs, read_table(spark, sf_dir, "labels"))
-    return scored.where(F.col("quality_score") >= MIN_QUALITY).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    scored = quality.score(rows, read_table(spark, sf_dir, "labels"))
+    return scored.where(F.col("quality_score") >= MIN_QUALITY).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +33,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    searched = decontamination.with_leaks(docs, read_table(spark, sf_dir, "benchmark"), "_leaks")
-    return searched.where(F.size("_leaks") == 0).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    searched = decontamination.with_leaks(rows, read_table(spark, sf_dir, "benchmark"))
+    return searched.where(F.size("leaks") == 0).select("row.*")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
