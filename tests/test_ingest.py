@@ -191,7 +191,7 @@ def test_dates_are_in_order_within_bronze_files(trips, folders):
     several = trips.withColumn("source_month", F.date_format("tpep_pickup_datetime", "yyyy-MM")).coalesce(1)
     ingest.write_bronze(ingest.to_bronze(several), folders["bronze"] + "/several")
     ingest.write_bronze(ingest.to_bronze(trips.orderBy(F.rand(3)).coalesce(1), "2024-01"), folders["bronze"] + "/one")
-    files = list(Path(folders["bronze"]).rglob("*.parquet"))
+    files = list(Path(folders["bronze"]).rglob("source_month=*/**/*.parquet"))
     assert len(files) == 4
     for file in files:
         dates = pq.ParquetFile(file).read(["pickup_date"])["pickup_date"].to_pylist()

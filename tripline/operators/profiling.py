@@ -37,7 +37,8 @@ def record_digest(raw: DataFrame, cols: Sequence[str]) -> Column:
     kinds = dict(raw.dtypes)
     values = [(F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) if kinds[c] in ("double", "float")
                else F.col(c)).alias(c) for c in cols]
-    return F.unhex(F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256))
+    return F.unhex(F.sha2(F.to_json(F.struct(*values), {
+        "ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}), 256))
 
 
 def monthly_volume_profile(raw: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def _new_version() -> str:
+def new_version() -> str:
+    """A new version's name; later names sort after earlier ones."""
     return f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -47,7 +48,7 @@ def publish_table(df: DataFrame, name: str, root: str, partition_by: Sequence[st
     what switches readers to the new version.
     """
     spark = df.sparkSession
-    version = _new_version()
+    version = new_version()
     path = f"{root}/{name}/v={version}"
     writer = df.write.mode("errorifexists")
     if partition_by:
