@@ -124,9 +124,11 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers role and text of every turn, each followed by a
     line end; ``loss_chars`` and ``loss_sha256`` the text under the loss mask.
+    Rows without a ``conv_id`` form one conversation.
     """
-    made = format_conversations(threads(turns))
-    told = made.select(F.col("tree_id").alias("conv_id"), F.length("formatted").cast("long").alias("formatted_chars"),
+    # Within a struct, which is never null itself, a null id joins like any other.
+    made = format_conversations(threads(turns.withColumn("conv_id", F.struct("conv_id"))))
+    told = made.select("tree_id.conv_id", F.length("formatted").cast("long").alias("formatted_chars"),
                        read_back(F.col("formatted")).alias("turns"), F.array_join(F.transform(
                            F.filter("segments", lambda s: s["loss"]), lambda s: unescaped(s["text"])), "").alias("loss"))
     lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")

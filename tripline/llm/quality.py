@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.llm.tables import read_table
+from tripline.llm.tables import agreed, read_table
 
 BLOCK = 4096
 #: Pieces of text that a dictionary is trained on.
@@ -119,6 +119,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int,
     looked up in ``docs``; texts of more than ``max_chars`` characters are left out.
     """
     known = labels.select(F.col("doc_id").alias("id"), F.col("quality").alias("label")).where("label in (0, 1)")
+    known = agreed(known, "id")  # conflicting labels teach nothing
     counts = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
     picked = [known.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(max_rows // 2)
               for label in (0, 1)]

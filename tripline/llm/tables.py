@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripline.session import work_dir
 
@@ -21,3 +22,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def agreed(labels: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` whose rows in ``labels`` all say the same; keys with conflicting labels are left out."""
+    said = F.struct(*[c for c in labels.columns if c != key])
+    found = labels.groupBy(key).agg(F.min(said).alias("least"), F.max(said).alias("most"))
+    return found.where(F.col("least").eqNullSafe(F.col("most"))).select(key, "least.*")

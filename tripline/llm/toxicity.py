@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.llm.tables import read_table
+from tripline.llm.tables import agreed, read_table
 
 WORD = re.compile(r"[^\W\d_]+")
 FOLDS = 5
@@ -129,18 +129,19 @@ def with_categories(docs: DataFrame, labels: DataFrame, categories: dict[str, Co
     """``doc_id`` and one probability per category for all documents.
 
     ``categories`` names, in chain order, conditions on the columns of
-    ``labels``; labels where one is null are not used. At most ``max_rows``
+    ``labels``; labels where one is null, and those of an id that has conflicting ones, are not used. At most ``max_rows``
     labelled texts of up to ``max_chars`` characters, the first in hash order,
-    are learned from. Null and empty texts are predicted from having no words.
+    are learned from; without any, all probabilities are null. Null and empty texts are predicted from having no words.
     """
     spark, names = docs.sparkSession, list(categories)
     known = labels.select(F.col("doc_id").alias("id"), *[c.cast("int").alias(f"y{i}") for i, c in enumerate(
-        categories.values())]).dropna().dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(max_rows)
+        categories.values())]).dropna()
+    known = agreed(known, "id").orderBy(F.xxhash64("id"), "id").limit(max_rows)
     texts = docs.select(F.col("doc_id").alias("id"), "text").where(F.length("text") <= max_chars)
     rows = texts.join(F.broadcast(known), "id").dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").drop("id")
     learned = [tuple(r) for r in rows.collect()]
     if not learned:
-        raise ValueError("no labelled texts to learn from")
+        return docs.select(F.col("doc_id").cast("long"), *[F.lit(None).cast("double").alias(n) for n in names])
     chain = spark.sparkContext.broadcast(fit(learned))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
