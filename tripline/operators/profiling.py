@@ -36,9 +36,9 @@ def record_digest(raw: DataFrame, cols: Sequence[str]) -> Column:
     """A 256-bit digest that only equal records share (NULL equals NULL, NaN equals NaN, -0.0 equals 0.0)."""
     kinds = dict(raw.dtypes)
     values = [(F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) if kinds[c] in ("double", "float")
+               else F.col(c).cast("string") if kinds[c] == "timestamp_ntz"  # JSON would cut it to milliseconds
                else F.col(c)).alias(c) for c in cols]
-    return F.unhex(F.sha2(F.to_json(F.struct(*values), {
-        "ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}), 256))
+    return F.unhex(F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256))
 
 
 def monthly_volume_profile(raw: DataFrame) -> DataFrame:
