@@ -33,7 +33,7 @@ from tripline.llm.tables import read_table, stored
 #: Two documents with a similarity of 0.85 share none of these buckets once in a million pairs.
 BANDS, ROWS = 24, 5
 #: Stars of each narrower bucket in every round.
-STARS = 4
+STARS = 2
 
 
 def shingle_set(text: str | None, words: int = 5) -> np.ndarray:
@@ -129,11 +129,11 @@ def _centre(order: Column) -> Column:
 
 
 def _paired(keys: str) -> Column:
-    """Keys of the pairs that each band forms with the three bands after it."""
+    """Keys of the pairs that each band forms with the two bands after it."""
     def pair(key: Column, i: Column, step: int) -> Column:
         return F.xxhash64(i, F.lit(step), key, F.get(keys, (i + step) % F.size(keys)))
 
-    return F.flatten(F.transform(keys, lambda key, i: F.array(*[pair(key, i, step) for step in (1, 2, 3)])))
+    return F.flatten(F.transform(keys, lambda key, i: F.array(*[pair(key, i, step) for step in (1, 2)])))
 
 
 def _buckets(distinct: DataFrame, keys: Column) -> DataFrame:
