@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +63,7 @@ def _slide(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
     return values
 
 
-def keys(texts: list[str]) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+def keys(texts: list[str], min_words: int = MIN_WORDS) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
     """Runs ``(text, hash)`` and paragraphs ``(text, line, hash, bands)``, with the texts' places in ``texts``.
 
     Paragraphs with equal shingles have the same hash.
@@ -73,7 +74,7 @@ def keys(texts: list[str]) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ..
         begin = len(words)
         for place, line in enumerate(text.lower().split("\n")):
             part = line.encode("utf-8", "surrogatepass").split()
-            if len(part) >= MIN_WORDS:
+            if len(part) >= min_words:
                 lines.append((number, place, len(words), len(words) + len(part) - SHINGLE + 1))
             words += map(zlib.crc32, part)
         spans.append((begin, len(words)))
@@ -100,13 +101,13 @@ def keys(texts: list[str]) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ..
     return runs, (number, place, whole.view(np.int64), _mixed(bands).view(np.int64))
 
 
-def _found_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _found_keys(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``(doc_id, text)`` to rows of ``KEYS``: runs have no line and no bands."""
     names, bands = ["key", "place", "bands", "doc_id"], pa.list_(pa.int64())
     for batch in batches:
         for at in range(0, batch.num_rows, 200):
             part = batch.slice(at, 200)
-            (text, key), (owner, place, whole, banded) = keys(part.column(1).to_pylist())
+            (text, key), (owner, place, whole, banded) = keys(part.column(1).to_pylist(), min_words)
             yield pa.RecordBatch.from_arrays([pa.array(key), pa.nulls(len(key), pa.int32()), pa.nulls(len(key), bands),
                                               part.column(0).take(pa.array(text))], names)
             yield pa.RecordBatch.from_arrays([pa.array(whole), pa.array(place, pa.int32()), pa.array(
@@ -151,7 +152,8 @@ def _can_match(similarity: float) -> Column:
     return F.least("after", "after2") + 1 >= similarity / (1 + similarity) * (F.col("size") + F.col("size2")) - 1e-6
 
 
-def similar_paragraphs(paragraphs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def similar_paragraphs(paragraphs: DataFrame, texts: DataFrame, similarity: float,
+                       min_words: int = MIN_WORDS) -> DataFrame:
     """Verified links ``(a, b)`` that connect all similar paragraphs which share a band.
 
     ``paragraphs(key, doc_id, place, bands)`` are different from one another;
@@ -164,7 +166,7 @@ def similar_paragraphs(paragraphs: DataFrame, texts: DataFrame, similarity: floa
     colliding = stored(banded.join(ends, "band"), "passage-bands")
     wanted = colliding.select("key").distinct().join(paragraphs, "key").select("key", "doc_id", "place")
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line")).where(
-        F.length("line") >= 2 * MIN_WORDS - 1)
+        F.length("line") >= 2 * min_words - 1)
     sets = stored(wanted.join(lines, ["doc_id", "place"]).select("key", "line")
                   .mapInArrow(_shingle_sets, "key long, shingles array<long>"), "passage-shingles")
     first = colliding.select(F.col("key").alias("a"), F.explode("chosen").alias("b")).where("a <> b")
@@ -183,16 +185,19 @@ def similar_paragraphs(paragraphs: DataFrame, texts: DataFrame, similarity: floa
     return links.union(_alike(rest, sets, similarity))
 
 
-def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+def repeated_passages(docs: DataFrame, similarity: float = 0.8, min_words: int = MIN_WORDS) -> DataFrame:
     """``(doc_id, kept_doc_id, passages, cluster_id)``: what ``doc_id`` repeats from the earlier ``kept_doc_id``.
 
     ``passages`` counts the runs and paragraphs in common and ``cluster_id`` is
     the smallest document that can be reached over such rows. Documents that
     repeat nothing, null and short texts, and rows without an id are absent;
     repeated rows of one document count as one.
+
+    Paragraphs of fewer than ``min_words`` words are not compared: greetings, headings and
+    other short lines stand in many documents that have nothing else in common.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
-    found = stored(texts.mapInArrow(_found_keys, KEYS), "passage-keys")
+    found = stored(texts.mapInArrow(partial(_found_keys, min_words), KEYS), "passage-keys")
     marked = found.select("key", F.col("bands").isNotNull().alias("paragraph"), "doc_id")
     shared = (marked.groupBy("key", "paragraph").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("m"))
               .where("m > kept_doc_id").drop("m"))
@@ -200,9 +205,12 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     paragraphs = stored(found.where("bands is not null").groupBy("key").agg(
         F.min(F.struct("doc_id", "place", "bands")).alias("first")).select("key", "first.*"), "passage-paragraphs")
     owner = paragraphs.select("key", "doc_id")
-    near = (similar_paragraphs(paragraphs, texts, similarity)
-            .join(owner.toDF("a", "one"), "a").join(owner.toDF("b", "two"), "b").where("one <> two")
-            .select(F.greatest("one", "two").alias("doc_id"), F.least("one", "two").alias("kept_doc_id")))
+    # Every document of a cluster of similar paragraphs repeats its earliest one, whichever of them were compared.
+    alike = components(stored(similar_paragraphs(paragraphs, texts, similarity, min_words), "similar-paragraphs"))
+    members = stored(alike.withColumnRenamed("node", "key").join(owner, "key").select("root", "doc_id").distinct(),
+                     "passage-clusters")
+    near = members.join(members.groupBy("root").agg(F.min("doc_id").alias("kept_doc_id")), "root").where(
+        "doc_id > kept_doc_id").select("doc_id", "kept_doc_id")
     pairs = stored(copies.select("doc_id", "kept_doc_id").union(near).groupBy("doc_id", "kept_doc_id").agg(
         F.count("*").alias("passages")), "passage-pairs")
     roots = components(pairs.select(F.col("doc_id").alias("a"), F.col("kept_doc_id").alias("b")))
