@@ -18,6 +18,7 @@ from tripline import schema
 from tripline.operators import approx as AP
 from tripline.operators import audits as AU
 from tripline.operators import duplicates as D
+from tripline.operators import fleet as FL
 from tripline.operators import forecasts as FC
 from tripline.operators import marts as MT
 from tripline.operators import profiling as P
@@ -295,6 +296,18 @@ def vendor_feed_gaps(spark: SparkSession, root: str) -> DataFrame:
     return AU.vendor_feed_gaps(raw_trips(spark, root))
 
 
+def fleet_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    return FL.fleet_occupancy(deduplicated_trips(spark, root))
+
+
+def shared_rides(spark: SparkSession, root: str) -> DataFrame:
+    return FL.shared_rides(deduplicated_trips(spark, root))
+
+
+def zone_onward_value(spark: SparkSession, root: str) -> DataFrame:
+    return FL.zone_onward_value(clean(spark, root))
+
+
 def zone_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return FC.zone_demand_forecast(clean(spark, root))
 
