@@ -45,7 +45,8 @@ def read_landing_stream(spark: SparkSession, incoming: str, max_files_per_trigge
     return stream.select(*schema.RAW_TRIP_COLUMNS, month.alias(schema.SOURCE_MONTH))
 
 
-def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
+def run_query(query: StreamingQuery, wait: bool) -> StreamingQuery:
+    """The started query; with ``wait``, once it has ended, raising what stopped it."""
     if wait:
         query.awaitTermination()
         exc = query.exception()
@@ -67,7 +68,7 @@ def stream_ingest(spark: SparkSession, incoming: str, bronze: str, checkpoint: s
     writer = (landed.select(*schema.BRONZE_COLUMNS).writeStream.format("parquet")
               .partitionBy(schema.SOURCE_MONTH).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return _run(writer.start(bronze), wait and available_now)
+    return run_query(writer.start(bronze), wait and available_now)
 
 
 def _enriched(stream: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ def stream_mart(spark: SparkSession, incoming: str, warehouse: str, checkpoint:
     writer = (partials.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return _run(writer.start(), wait and available_now)
+    return run_query(writer.start(), wait and available_now)
 
 
 #: How long an hour stays open for late trips: longer than the reporting period, so that within it the order in
@@ -175,4 +176,4 @@ def stream_hourly_zone_counts(spark: SparkSession, incoming: str, output: str, c
     writer = (counts.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return _run(writer.start(), wait and available_now)
+    return run_query(writer.start(), wait and available_now)
