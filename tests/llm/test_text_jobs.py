@@ -161,11 +161,26 @@ def test_neighbours_are_found_when_they_lie_in_many_lists(spark):
     # Made-up vectors without clusters: a query's neighbours are spread over far more lists than the fewest it reads.
     data = np.random.default_rng(3).normal(size=(4000, 32))
     vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
-    got = nearest.nearest_neighbours(vectors, vectors.where("vec_id % 40 = 0"), list_rows=15, probes=8).collect()
+    got = nearest.nearest_neighbours(vectors, vectors.where("vec_id % 40 = 0"), list_rows=15).collect()
     right = {(q, int(i)) for q in range(0, 4000, 40) for i in np.argsort(((data - data[q]) ** 2).sum(1))[1:11]}
     assert len(right & {(r["query_id"], r["vec_id"]) for r in got}) >= 900
 
 
+def test_a_walk_visits_some_centroids_and_finds_the_nearest():
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(60, 16)) * 3
+    sample = centres[rng.integers(60, size=12_000)] + rng.normal(size=(12_000, 16))
+    centroids = nearest.build_centroids(sample, 1024)
+    asked = sample[:100]
+    far = np.sqrt(((asked[:, None] - centroids.points) ** 2).sum(2))
+    found, distances = centroids.nearest(asked, 10)
+    assert np.allclose(distances, np.take_along_axis(far, found, axis=1)) and (np.diff(distances) >= 0).all()
+    assert np.mean([len(set(f) & set(r)) for f, r in zip(found, np.argsort(far, axis=1)[:, :10])]) >= 9
+    rows, lists = centroids.within(asked, 1.5, 1024)
+    right = far <= 1.5 * far.min(axis=1)[:, None]
+    assert right[rows, lists].mean() > 0.99 and len(rows) >= 0.95 * right.sum() and len(set(zip(rows, lists))) == len(rows)
+
+
 # The wording of these licences is real, their holders are made up.
 MIT = """MIT License
 

@@ -3,10 +3,11 @@
 A bounded sample is halved again and again at the median, which gives lists of
 equal size; their centroids and a graph of near centroids fit in memory. Every
 vector is posted to its nearest list and, when it lies near a boundary, also to
-the others that are almost as near. A query reads the lists of its nearest
-centroids, which are found by walking the graph. How many it reads is measured:
-some queries are compared with every vector, and the number is raised until the
-lists read hold enough of their true neighbours.
+the others that are almost as near. Near centroids are found by walking the
+graph. A query reads the lists whose centroids are within a ratio of the distance
+to its nearest, so one that lies between many lists reads more of them. The ratio is
+measured: some queries are compared with every vector, and it is chosen so that
+the lists read hold enough of their true neighbours.
 Long lists are read in parts, so a list of equal vectors is spread over many tasks.
 """
 
@@ -25,6 +26,15 @@ from tripline.llm.tables import read_table, stored
 
 #: Rows of a posting list, and queries, that one task compares at a time.
 PART_ROWS = 4000
+#: Centroids that a walk keeps at least, and from how many of them it goes on at a time.
+BEAM, STEPS = 32, 8
+#: Rows that search the centroids together.
+BLOCK_ROWS = 200
+
+
+def _within(far: np.ndarray, ratio: float, least: float = 0.0) -> np.ndarray:
+    """Which distances of each row, nearest first, are within ``ratio`` times the first, or ``least`` if that is more."""
+    return far <= np.maximum(far[:, :1], least) * ratio + 1e-12
 
 
 @dataclass
@@ -32,33 +42,66 @@ class Centroids:
     points: np.ndarray
     graph: np.ndarray
 
+    @property
+    def spacing(self) -> float:
+        """The median distance between a centroid and its nearest other one."""
+        if len(self.points) < 2:
+            return 0.0
+        return float(np.median(np.sqrt(((self.points - self.points[self.graph[:, 1]]) ** 2).sum(1))))
+
     def nearest(self, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``count`` nearest centroids found by a walk over the graph, and their distances, nearest first."""
-        count, n = min(count, len(self.points)), len(vectors)
-        # A walk that would look at as many centroids as there are starts from all of them, and ends there.
-        whole = count * self.graph.shape[1] >= len(self.points)
-        entry = np.linspace(0, len(self.points) - 1, len(self.points) if whole else 4 * count).astype(int)
-        ids = np.tile(entry, (n, 1))
-        found = self._best(vectors, ids, count)
-        for _ in range(0 if whole else 32):
-            ids = np.concatenate([found[0], self.graph[found[0]].reshape(n, -1)], axis=1)
-            better = self._best(vectors, ids, count)
-            if np.array_equal(better[0], found[0]):
-                break
-            found = better
-        return found
-
-    def _best(self, vectors: np.ndarray, ids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        ids = np.sort(ids, axis=1)
-        far = (vectors ** 2).sum(1)[:, None] + (self.points ** 2).sum(1)[ids] - 2 * np.take_along_axis(
-            vectors @ self.points.T, ids, axis=1)
-        far[:, 1:][ids[:, 1:] == ids[:, :-1]] = np.inf
-        order = np.argsort(far, axis=1, kind="stable")[:, :count]
-        return np.take_along_axis(ids, order, axis=1), np.sqrt(np.maximum(np.take_along_axis(far, order, axis=1), 0))
+        """The ``count`` nearest centroids that a walk over the graph finds, and their distances, nearest first.
+
+        Every row keeps the best centroids met so far and visits the neighbours
+        of those it has not yet left from, until none is open. A distance is
+        computed once for each centroid a row visits, and for no other.
+        """
+        n, all_points, kept = len(vectors), len(self.points), min(len(self.points), max(count, BEAM))
+        seen, row = np.zeros((n, all_points), bool), np.arange(n)[:, None]
+        ids, far = np.zeros((n, 0), int), np.zeros((n, 0))
+        left = np.zeros((n, 0), bool)
+        fresh = np.tile(np.linspace(0, all_points - 1, kept).astype(int), (n, 1))
+        while True:
+            fresh = np.sort(fresh, axis=1)
+            new = ~seen[row, fresh]
+            new[:, 1:] &= fresh[:, 1:] != fresh[:, :-1]
+            at, col = np.nonzero(new)
+            visited = np.full(fresh.shape, np.inf)
+            visited[at, col] = np.sqrt(((vectors[at] - self.points[fresh[at, col]]) ** 2).sum(1))
+            seen[at, fresh[at, col]] = True
+            ids, far = np.concatenate([ids, fresh], axis=1), np.concatenate([far, visited], axis=1)
+            left = np.concatenate([left, ~new], axis=1)
+            best = np.argsort(far, axis=1, kind="stable")[:, :kept]
+            ids, far, left = ids[row, best], far[row, best], left[row, best]
+            if left.all():
+                return ids[:, :count], far[:, :count]
+            # The nearest open ones; a row with fewer repeats centroids it has left, whose neighbours it has seen.
+            leaving = np.argsort(np.where(left, np.inf, far), axis=1, kind="stable")[:, :STEPS]
+            left[row, leaving] = True
+            fresh = self.graph[ids[row, leaving]].reshape(n, -1)
+
+    def within(self, vectors: np.ndarray, ratio: float, most: int, least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """(row, centroid) of all centroids within ``ratio`` times a row's nearest distance, ``most`` per row.
+
+        Rows whose last found centroid is still within are searched again for twice as many.
+        """
+        rows, count, found = np.arange(len(vectors)), min(BEAM, most, len(self.points)), []
+        most = min(most, len(self.points))
+        while len(rows):
+            ids, far = self.nearest(vectors[rows], count)
+            near = _within(far, ratio, least)
+            more = near[:, -1] & (count < most)
+            at, col = np.nonzero(near & ~more[:, None])
+            found.append((rows[at], ids[at, col]))
+            rows, count = rows[more], min(2 * count, most)
+        return tuple(np.concatenate(part) for part in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int))
 
 
 def build_centroids(sample: np.ndarray, lists: int, neighbours: int = 12) -> Centroids:
-    """Centroids of up to ``lists`` parts of the sample, each halving at the median between two far points."""
+    """Centroids of the sample's parts, halved at the median between two far points until there are ``lists`` or more.
+
+    The graph links each with its nearest ones, and with one beyond each cut so that a walk gets from any to any.
+    """
     parts = [sample]
     while len(parts) < lists and max(map(len, parts)) > 1:
         halves = []
@@ -72,26 +115,29 @@ def build_centroids(sample: np.ndarray, lists: int, neighbours: int = 12) -> Cen
                     a, b = low.mean(0), high.mean(0)
             halves += [h for h in (low, high) if len(h)]
         parts = halves
-    points = np.unique(np.array([p.mean(0) for p in parts]), axis=0)
-    far = (points ** 2).sum(1)[:, None] + (points ** 2).sum(1) - 2 * points @ points.T
-    return Centroids(points, np.argsort(far, axis=1)[:, :min(neighbours, len(points))])
-
-
-def _within(far: np.ndarray, ratio: float) -> np.ndarray:
-    """Which lists of each row are within ``ratio`` times the distance of its nearest."""
-    return far <= far[:, :1] * ratio + 1e-12
-
-
-def _posted(vectors: DataFrame, centroids, count: int, ratio: float = np.inf) -> DataFrame:
-    """``(vec_id, embedding, list)`` for each list within ``ratio`` times the distance of the nearest, up to ``count``."""
+    points = np.array([p.mean(0) for p in parts])
+    points = points[np.sort(np.unique(points, axis=0, return_index=True)[1])]
+    # Parts are in the order of their halving, so flipping one bit of a number leads across one of the cuts.
+    own = np.arange(len(points))
+    across = np.stack([own] + [own ^ (1 << b) for b in range(max(1, len(points) - 1).bit_length())], axis=1)
+    across = np.where(across < len(points), across, own[:, None])
+    graph = []
+    for at in range(0, len(points), 1000):
+        far = (points ** 2).sum(1) - 2 * points[at:at + 1000] @ points.T
+        far[np.arange(len(far)), np.arange(at, at + len(far))] = -np.inf  # each centroid first, then its nearest
+        graph.append(np.argsort(far, axis=1)[:, :min(neighbours + 1, len(points))])
+    return Centroids(points, np.concatenate([np.concatenate(graph), across], axis=1))
+
+
+def _posted(vectors: DataFrame, centroids, ratio: float, most: int, least: float = 0.0) -> DataFrame:
+    """``(vec_id, embedding, list)`` for each list that ``Centroids.within`` selects."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                own = batch.slice(at, 1000)
-                ids, far = centroids.value.nearest(np.stack(own.column(1).to_numpy(zero_copy_only=False)), count)
-                rows, at_list = np.nonzero(_within(far, ratio))
+            for at in range(0, batch.num_rows, BLOCK_ROWS):
+                own = batch.slice(at, BLOCK_ROWS)
+                rows, lists = centroids.value.within(np.stack(own.column(1).to_numpy(zero_copy_only=False)), ratio, most, least)
                 taken = own.take(pa.array(rows))
-                yield pa.RecordBatch.from_arrays([taken.column(0), taken.column(1), pa.array(ids[rows, at_list])],
+                yield pa.RecordBatch.from_arrays([taken.column(0), taken.column(1), pa.array(lists)],
                                                  ["vec_id", "embedding", "list"])
 
     return vectors.mapInArrow(run, "vec_id long, embedding array<double>, list long")
@@ -127,38 +173,44 @@ def true_neighbours(vectors: DataFrame, ids: np.ndarray, asked: np.ndarray, k: i
     return best.select("query", F.explode("best.embedding").alias("embedding"))
 
 
-def enough_probes(centroids: Centroids, asked: np.ndarray, truth: tuple[np.ndarray, np.ndarray], replicas: int,
-                  post_ratio: float, probes: int, recall: float) -> int:
-    """The number of lists to read, ``probes`` at least, at which the queries ``asked`` find enough of ``truth``.
+def enough_ratio(centroids: Centroids, asked: np.ndarray, truth: tuple[np.ndarray, np.ndarray], replicas: int,
+                 post_ratio: float, recall: float) -> float:
+    """The smallest distance ratio at which the queries ``asked`` find enough of ``truth``; infinite if none does.
 
     ``truth`` holds true neighbours as query numbers and vectors. The mean
     share found must exceed ``recall`` by two standard errors.
     """
     query, near = truth
-    lists, far = centroids.nearest(near, replicas)
-    posted, n = _within(far, post_ratio), np.bincount(query, minlength=len(asked))
-    while probes < len(centroids.points):
-        read = np.zeros((len(asked), len(centroids.points)), bool)
-        np.put_along_axis(read, centroids.nearest(asked, probes)[0], True, axis=1)
-        met = (read[query[:, None], lists] & posted).any(axis=1)
-        shares = np.bincount(query, met, len(asked))[n > 0] / n[n > 0]
-        if not len(shares) or shares.mean() - 2 * shares.std() / len(shares) ** 0.5 >= recall:
-            break
-        probes += max(1, probes // 8)
-    return min(probes, len(centroids.points))
-
-
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, sample_rows: int = 20_000,
-                       list_rows: int = 200, max_lists: int = 2048, replicas: int = 4, post_ratio: float = 1.1,
-                       probes: int = 72, recall: float = 0.9, measured: int = 200) -> DataFrame:
+    first = np.concatenate([centroids.nearest(asked[i:i + BLOCK_ROWS], 1)[1][:, 0] for i in range(0, len(asked), BLOCK_ROWS)])
+    needed = np.full(len(near), np.inf)
+    for i in range(0, len(near), BLOCK_ROWS):
+        rows, lists = centroids.within(near[i:i + BLOCK_ROWS], post_ratio, replicas)
+        of = query[rows + i]
+        far = np.sqrt(((asked[of] - centroids.points[lists]) ** 2).sum(1))
+        np.minimum.at(needed, rows + i, far / np.maximum(np.maximum(first[of], centroids.spacing), 1e-12))
+    n = np.bincount(query, minlength=len(asked))
+    for ratio in np.sort(needed)[int(recall * len(needed)):]:
+        shares = np.bincount(query, needed <= ratio, len(asked))[n > 0] / n[n > 0]
+        if shares.mean() - 2 * shares.std() / len(shares) ** 0.5 >= recall:
+            return max(1.0, float(ratio) * (1 + 1e-9))
+    return np.inf
+
+
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, list_rows: int = 200,
+                       max_lists: int = 32_768, replicas: int = 4, post_ratio: float = 1.1, recall: float = 0.95,
+                       measured: int = 200) -> DataFrame:
     """Each query's ``k`` nearest other vectors found: ``query_id, rank, vec_id, score``.
 
     Both tables hold ``vec_id`` and ``embedding``; ``score`` is the Euclidean
     distance in double precision and ties go to the smaller ``vec_id``. Null,
     zero and non-finite vectors, and those whose length is not the most common
-    one, take no part. The index learns from ``sample_rows`` rows at most, and posts every row.
-    A query reads ``probes`` lists or more: as many as let ``measured`` of the
-    queries find the share ``recall`` of their true neighbours.
+    one, take no part.
+
+    There is a list for every ``list_rows`` vectors; beyond 360,000 vectors lists
+    and their number both grow with the square root of the table, and from 10^8 on, at
+    ``max_lists``, only the lists. The index learns from ten rows per list and posts every row.
+    A query reads all lists within a distance ratio of its nearest: the smallest at
+    which ``measured`` of the queries find the share ``recall`` of their true neighbours.
     """
     spark = vectors.sparkSession
 
@@ -174,23 +226,23 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, samp
     if common is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows, asked = (df.where(F.size("embedding") == common["size"]) for df in (rows, usable(queries)))
+    lists = int(min(max_lists, max(1, common["n"] // max(list_rows, common["n"] ** 0.5 / 3))))
+    sample_rows = max(2000, 10 * lists)
     share = min(1.0, 1.2 * sample_rows / common["n"])
     sample = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < share * 1_000_000).limit(sample_rows)
-    data = np.array([r[0] for r in sample.select("embedding").collect()]).reshape(-1, common["size"])
+    data = sample.select("embedding").toArrow().column(0).combine_chunks().flatten().to_numpy().reshape(-1, common["size"])
     if not len(data):
         data = np.array([rows.first()["embedding"]])
-    lists = min(max_lists, max(1, common["n"] // list_rows))
     centroids = spark.sparkContext.broadcast(build_centroids(data, lists))
-    posted = stored(_posted(rows, centroids, replicas, post_ratio), "postings")
-    if probes < len(centroids.value.points):
-        tried = asked.orderBy(F.xxhash64("vec_id"), "vec_id").limit(measured).collect()
-        if tried:
-            ids, points = np.array([r["vec_id"] for r in tried]), np.array([r["embedding"] for r in tried])
-            truth = true_neighbours(rows, ids, points, k).collect()
-            if truth:
-                truth = np.array([r["query"] for r in truth]), np.array([r["embedding"] for r in truth])
-                probes = enough_probes(centroids.value, points, truth, replicas, post_ratio, probes, recall)
-    seeking = stored(_posted(asked, centroids, probes), "probes")
+    posted = stored(_posted(rows, centroids, post_ratio, replicas), "postings")
+    ratio, tried = np.inf, asked.orderBy(F.xxhash64("vec_id"), "vec_id").limit(measured).collect()
+    if tried:
+        ids, points = np.array([r["vec_id"] for r in tried]), np.array([r["embedding"] for r in tried])
+        truth = true_neighbours(rows, ids, points, k).collect()
+        if truth:
+            truth = np.array([r["query"] for r in truth]), np.array([r["embedding"] for r in truth])
+            ratio = enough_ratio(centroids.value, points, truth, replicas, post_ratio, recall)
+    seeking = stored(_posted(asked, centroids, ratio, lists, centroids.value.spacing), "probes")
 
     def parts(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).alias(name))
