@@ -253,6 +253,25 @@ def test_licence_texts_in_any_wrapping(text, licence):
         assert [hit[0] for hit in licenses.match_rules(licenses.sentence_ids(form))] == [licence]
 
 
+@pytest.mark.parametrize("text, found", [
+    ("# SPDX-License-Identifier: MIT\nimport os", ["MIT"]),
+    ("/* SPDX-License-Identifier: LGPL-2.1-or-later */", ["LGPL-2.1"]),
+    ("Licensed under the Apache License 2.0", ["Apache-2.0"]),
+    ("This library is licensed under the terms of the MIT license.", ["MIT"]),
+    ("Copyright 2020 Ada Example. All rights reserved. Licensed under the Apache License, Version 2.0", ["Apache-2.0"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy", ["MPL-2.0"]),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+     "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) "
+     "any later version.", ["LGPL-2.1"]),
+    ("Distributed under the 3-clause BSD license. Released under CC0 1.0.", ["BSD-3-Clause", "CC0-1.0"]),
+    ("All rights reserved.\n" + "A line.\n" * 9 + "Licensed under CC BY 4.0.", ["proprietary", "CC-BY-4.0"]),
+    ("He was licensed under the old act. The MIT is a university. A license to use. SPDX-License-Identifier: none", []),
+    ("Licensed under the terms of the", []),
+])
+def test_short_licence_notices(text, found):
+    assert [hit[0] for hit in licenses.match_rules(licenses.sentence_ids(text))] == found
+
+
 def test_long_secrets_are_replaced_to_their_end(docs_of):
     # Made-up credentials: letters and digits in one piece, a signed web token and a long access key.
     rng = random.Random(4)

@@ -18,10 +18,40 @@ from pyspark.sql import functions as F
 
 from tripline.llm.tables import read_table
 
+#: Licences by the identifier of a short notice, with the names that such notices give them, as words in lower case.
+NAMES = {
+    "mit-name": ("MIT", ["mit", "mit license", "mit licence", "expat license"]),
+    "apache-2": ("Apache-2.0", ["apache 2 0", "apache license 2 0", "apache license version 2 0", "apache 2 0 license",
+                                "apache software license 2 0"]),
+    "gpl-3": ("GPL-3.0", ["gpl 3 0", "gplv3", "gpl v3", "gnu gpl v3", "gnu general public license version 3",
+                          "gnu general public license v3 0"]),
+    "gpl-2": ("GPL-2.0", ["gpl 2 0", "gplv2", "gpl v2", "gnu gpl v2", "gnu general public license version 2",
+                          "gnu general public license v2 0"]),
+    "lgpl-3": ("LGPL-3.0", ["lgpl 3 0", "lgplv3", "lgpl v3", "gnu lgpl v3", "gnu lesser general public license version 3"]),
+    "lgpl-2.1": ("LGPL-2.1", ["lgpl 2 1", "lgplv2 1", "lgpl v2 1", "gnu lesser general public license version 2 1"]),
+    "agpl-3": ("AGPL-3.0", ["agpl 3 0", "agplv3", "agpl v3", "gnu agpl v3", "gnu affero general public license version 3"]),
+    "mpl-2": ("MPL-2.0", ["mpl 2 0", "mozilla public license 2 0", "mozilla public license version 2 0",
+                          "mozilla public license v 2 0"]),
+    "isc": ("ISC", ["isc", "isc license"]),
+    "bsd-2": ("BSD-2-Clause", ["bsd 2 clause", "bsd 2 clause license", "2 clause bsd license", "simplified bsd license"]),
+    "bsd-3": ("BSD-3-Clause", ["bsd 3 clause", "bsd 3 clause license", "3 clause bsd license", "new bsd license",
+                               "modified bsd license"]),
+    "bsd": ("BSD", ["bsd license", "bsd style license"]),
+    "cc0": ("CC0-1.0", ["cc0 1 0", "cc0", "cc0 1 0 universal", "creative commons zero v1 0 universal"]),
+    "cc-by-4": ("CC-BY-4.0", ["cc by 4 0", "creative commons attribution 4 0 international license"]),
+    "cc-by-sa-4": ("CC-BY-SA-4.0", ["cc by sa 4 0", "creative commons attribution sharealike 4 0 international license"]),
+    "cc-by-nc-4": ("CC-BY-NC-4.0", ["cc by nc 4 0", "creative commons attribution noncommercial 4 0 international license"]),
+}
+#: How short notices begin, and what stands between that and the licence's name.
+SUBJECTS = ["", *[f"{what} is " for what in ("it", "this code", "this file", "this library", "this package", "this program",
+                                             "this project", "this software", "this work")]]
+GIVEN = [f"{verb} under {terms}" for verb in ("licensed", "released", "distributed", "available")
+         for terms in ("", "a ", "the ", "the terms of the ")]
+#: What may follow a name in the tag "SPDX-License-Identifier".
+TAG_ENDS = ["", " only", " or later"]
 #: Known sentences by identifier, as words in lower case. Several sentences can share one.
 SENTENCES = {
-    "mit-name": ["released under the mit license", "licensed under the mit license", "the mit license",
-                 "this project is licensed under the mit license", "mit license", "the mit license mit"],
+    "mit-title": ["the mit license", "mit license", "the mit license mit"],
     "mit-grant": ["permission is hereby granted free of charge to any person obtaining a copy of this software and "
                   "associated documentation files the software to deal in the software without restriction",
                   "permission is hereby granted free of charge to any person obtaining a copy of this software and "
@@ -31,54 +61,62 @@ SENTENCES = {
                   "the following conditions"],
     "mit-notice": ["the above copyright notice and this permission notice shall be included in all copies or "
                    "substantial portions of the software"],
-    "apache-2": ["licensed under the apache license version 2 0",
-                 "licensed under the apache license version 2 0 the license"],
+    "apache-2-header": ["licensed under the apache license version 2 0 the license"],
     "apache-2-title": ["apache license version 2 0 january 2004"],
     "apache-compliance": ["you may not use this file except in compliance with the license"],
-    "gpl-3": ["this work is licensed under the gnu general public license version 3",
-              "licensed under the gnu general public license version 3"],
     "gpl-3-title": ["gnu general public license version 3 29 june 2007"],
-    "gpl-3-free": ["this program is free software you can redistribute it and or modify it under the terms of the gnu "
-                   "general public license as published by the free software foundation either version 3 of the "
-                   "license or at your option any later version",
-                   "you can redistribute it and or modify it under the terms of the gnu general public license as "
-                   "published by the free software foundation either version 3 of the license or at your option any "
-                   "later version"],
     "gpl-2-title": ["gnu general public license version 2 june 1991"],
-    "gpl-2-free": ["you can redistribute it and or modify it under the terms of the gnu general public license as "
-                   "published by the free software foundation either version 2 of the license or at your option any "
-                   "later version"],
-    "cc-by-nc-4": ["licensed under cc by nc 4 0", "this work is licensed under cc by nc 4 0"],
-    "cc-by-4": ["licensed under cc by 4 0", "this work is licensed under cc by 4 0"],
-    "cc-by-sa-4": ["licensed under cc by sa 4 0", "this work is licensed under cc by sa 4 0"],
+    "lgpl-3-title": ["gnu lesser general public license version 3 29 june 2007"],
+    "lgpl-2.1-title": ["gnu lesser general public license version 2 1 february 1999"],
+    "agpl-3-title": ["gnu affero general public license version 3 19 november 2007"],
+    "mpl-2-title": ["mozilla public license version 2 0"],
+    "mpl-2-header": ["this source code form is subject to the terms of the mozilla public license v 2 0"],
+    "isc-title": ["isc license", "the isc license"],
+    "isc-grant": [f"permission to use copy modify {both} distribute this software for any purpose with or without fee is "
+                  "hereby granted provided that the above copyright notice and this permission notice appear in all copies"
+                  for both in ("and", "and or")],
+    "cc0-title": ["cc0 1 0 universal", "creative commons legal code cc0 1 0 universal"],
     "bsd-grant": ["redistribution and use in source and binary forms with or without modification are permitted "
                   "provided that the following conditions are met"],
     "reserved": ["all rights reserved"],
 }
-#: Licence and the sentence identifiers that state it, in order; earlier rules win.
-RULES = [
-    ("MIT", ("mit-name", "reserved", "mit-grant", "mit-notice")),
-    ("MIT", ("mit-name", "mit-grant", "mit-notice")),
-    ("MIT", ("reserved", "mit-grant", "mit-notice")),
+#: The notice of the GNU licences in the files of a program.
+for key, name, version in [("gpl-3", "general", "3"), ("gpl-2", "general", "2"), ("lgpl-3", "lesser general", "3"),
+                           ("lgpl-2.1", "lesser general", "2 1"), ("agpl-3", "affero general", "3")]:
+    free = (f"you can redistribute it and or modify it under the terms of the gnu {name} public license as published by "
+            f"the free software foundation either version {version} of the license or at your option any later version")
+    SENTENCES[f"{key}-free"] = [free, *[f"this {what} is free software {free}" for what in ("program", "library")]]
+for key, (_, names) in NAMES.items():
+    SENTENCES[key] = [f"{subject}{given}{name}" for subject in SUBJECTS for given in GIVEN for name in names] + [
+        f"spdx license identifier {name}{end}" for name in names for end in TAG_ENDS]
+
+#: Licence and the sentence identifiers that state it, in order.
+STATED = [
+    ("MIT", ("mit-title", "reserved", "mit-grant", "mit-notice")),
+    ("MIT", ("mit-title", "mit-grant", "mit-notice")),
     ("MIT", ("mit-grant", "mit-notice")),
-    ("Apache-2.0", ("reserved", "apache-2", "apache-compliance")),
+    ("Apache-2.0", ("apache-2-header", "apache-compliance")),
     ("Apache-2.0", ("apache-2", "apache-compliance")),
-    ("BSD", ("reserved", "bsd-grant")),
-    ("Apache-2.0", ("apache-2-title",)),
-    ("GPL-3.0", ("gpl-3-title",)),
-    ("GPL-3.0", ("gpl-3-free",)),
-    ("GPL-2.0", ("gpl-2-title",)),
-    ("GPL-2.0", ("gpl-2-free",)),
-    ("GPL-3.0", ("gpl-3",)),
+    ("ISC", ("isc-title", "isc-grant")),
     ("MIT", ("mit-grant",)),
-    ("MIT", ("mit-name",)),
-    ("Apache-2.0", ("apache-2",)),
-    ("CC-BY-NC-4.0", ("cc-by-nc-4",)),
-    ("CC-BY-SA-4.0", ("cc-by-sa-4",)),
-    ("CC-BY-4.0", ("cc-by-4",)),
+    ("MIT", ("mit-title",)),
+    ("Apache-2.0", ("apache-2-header",)),
+    ("Apache-2.0", ("apache-2-title",)),
+    *[(NAMES[key][0], (f"{key}-{part}",)) for key in ("gpl-3", "gpl-2", "lgpl-3", "lgpl-2.1", "agpl-3")
+      for part in ("title", "free")],
+    ("MPL-2.0", ("mpl-2-title",)),
+    ("MPL-2.0", ("mpl-2-header",)),
+    ("ISC", ("isc-title",)),
+    ("ISC", ("isc-grant",)),
+    ("CC0-1.0", ("cc0-title",)),
     ("BSD", ("bsd-grant",)),
-    ("proprietary", ("reserved",)),
+    *[(licence, (key,)) for key, (licence, _) in NAMES.items()],
 ]
+#: Longer rules win. Rights that are reserved in the line of a licence belong to it.
+RULES = sorted(STATED + [(licence, ("reserved", *rule)) for licence, rule in STATED], key=lambda r: -len(r[1])) + [
+    ("proprietary", ("reserved",))]
+#: How many pieces may lie between reserved rights and the licence they belong to.
+RESERVED_REACH = 3
 PIECE_END = re.compile(r"\n+|[.!?;:](?=\W*\s)")
 WORD = re.compile(r"[^\W_]+")
 KNOWN = {s: k for k, own in SENTENCES.items() for s in own}
@@ -119,7 +157,8 @@ def match_rules(found: list[tuple[int, int, str]]) -> list[tuple[str, int, int]]
     for licence, rule in RULES:
         for at in range(len(ids) - len(rule) + 1):
             span = range(at, at + len(rule))
-            if tuple(ids[at:at + len(rule)]) == rule and not any(used[i] for i in span):
+            apart = rule[0] == "reserved" and len(rule) > 1 and found[at + 1][0] - found[at][1] > RESERVED_REACH
+            if tuple(ids[at:at + len(rule)]) == rule and not apart and not any(used[i] for i in span):
                 for i in span:
                     used[i] = True
                 out.append((licence, found[at][0], found[span[-1]][1]))
