@@ -64,6 +64,17 @@ def test_packing_plan_places_every_piece_once():
         assert [a for a, _ in sorted(places)] == ends[:-1] and ends[-1] <= 64
 
 
+def test_a_small_store_of_words_gives_the_tokenizers_ids(monkeypatch):
+    monkeypatch.setattr(packing, "WORDS_KEPT", 40)
+    words = packing.word_ids.__wrapped__(packing.default_tokenizer())
+    odd = ["", " ", "a  b", "a \nb c\n d", "a\u00a0 b \u00e9t\u00e9", "x" * 50 + " " + "y" * 50, "a <|im_end|> b", "a \n\n b", " a "]
+    for seed in range(5):
+        texts = [*odd, *[prose(seed + i, 30) for i in range(9)]]
+        assert list(packing.text_ids(texts, words)) == [
+            np.array(words.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+        assert len(words) <= 40 and max(map(len, words)) <= packing.LONGEST_KEPT
+
+
 def test_conversations_read_back_with_control_strings(spark):
     said = r"a <|im_end|> b <\|im_start|> c"  # made up to look like the template
     rows = [(1, 0, "user", said), (1, 1, "assistant", said), (1, 2, None, None), (2, None, "a\nb", "x")]

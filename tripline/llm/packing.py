@@ -18,6 +18,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +32,11 @@ PIECES = "doc_id long, piece int, start long, length int, ids binary, ids_crc32
 RUNS = "length int, first long, last long, per int, sequence long, base int"
 #: Three characters of white space with a blank among them can form tokens across blanks.
 WIDE_SPACE = re.compile(r"\s\s\s")
-#: Distinct words whose ids a Python worker keeps, about 250 MB; the store starts anew when it is full. Longer
-#: words, such as whole lines of a script without blanks, hardly come again and are not kept.
-WORDS_KEPT, LONGEST_KEPT = 1_200_000, 32
+#: Words whose ids a Python worker keeps, about 50 MB. Longer words, such as whole lines of a script without
+#: blanks, hardly come again and are not kept.
+WORDS_KEPT, LONGEST_KEPT = 300_000, 32
+#: Documents whose new words are tokenized together.
+DOCS_AT_ONCE = 100
 
 
 class WordIds(dict):
@@ -42,17 +45,31 @@ class WordIds(dict):
     def __init__(self, tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        vocabulary = tokenizer.get_vocab()
+        self.after_blank = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.after_blank[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True  # a blank's byte
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        found = self.ids(" " + word)
-        if len(word) <= LONGEST_KEPT:
-            if len(self) >= WORDS_KEPT:
-                self.clear()
-            self[word] = found
-        return found
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+
+    def learn(self, new: set[str]) -> None:
+        """Add the ids of ``new`` words, of all at once where no white space at a word's ends could join two."""
+        plain = [w for w in new if w and w.strip() == w]
+        ids = self.ids(" " + " ".join(plain)) if plain else b""
+        starts = (4 * np.flatnonzero(self.after_blank[np.frombuffer(ids, "<u4")])).tolist()
+        if len(starts) == len(plain):
+            self.update(zip(plain, [ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)])]))
+        self.update((w, self.ids(" " + w)) for w in new if w not in self)
+
+    def forget(self, new: set[str]) -> None:
+        """Drop long words, and the later half of a full store: frequent words come early."""
+        for w in new:
+            if len(w) > LONGEST_KEPT:
+                del self[w]
+        if len(self) > WORDS_KEPT:
+            early = list(islice(self.items(), WORDS_KEPT // 2))
+            self.clear()
+            self.update(early)
 
 
 @lru_cache(1)
@@ -63,12 +80,14 @@ def word_ids(tokenizer_path: str) -> WordIds:
     return WordIds(Tokenizer.from_file(tokenizer_path))
 
 
-def text_ids(text: str, words: WordIds) -> bytes:
-    """Ids of a text. A byte-level tokenizer never joins characters across a single blank, so words are looked up."""
-    if "<|" in text or WIDE_SPACE.search(text):
-        return words.ids(text)
-    first, *rest = text.split(" ")
-    return words.ids(first) + b"".join(map(words.__getitem__, rest))
+def text_ids(texts: list[str], words: WordIds) -> Iterator[bytes]:
+    """Ids of each text. A byte-level tokenizer never joins characters across a single blank, so words are looked up."""
+    split = [[t] if "<|" in t or WIDE_SPACE.search(t) else t.split(" ") for t in texts]
+    new = {w for _, *rest in split for w in rest if w not in words}
+    words.learn(new)
+    for first, *rest in split:
+        yield words.ids(first) + b"".join(map(words.__getitem__, rest))
+    words.forget(new)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, limit: int = 1024, end_id: int = 2) -> DataFrame:
@@ -85,11 +104,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, limit: int = 1024, end_id
                             ("length", pa.int32()), ("ids", pa.binary()), ("ids_crc32", pa.int64()),
                             ("task", pa.int32()), ("nth", pa.int64())])
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, DOCS_AT_ONCE):
+                part = batch.slice(at, DOCS_AT_ONCE)
                 rows = []
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
-                    ids = text_ids(text.as_py() or "", words) + end
+                texts = [text or "" for text in part.column(1).to_pylist()]
+                for doc_id, ids in zip(part.column(0).to_pylist(), text_ids(texts, words)):
+                    ids += end
                     start, n = 0, len(ids) // 4
                     stop, piece = n % limit or limit, 0
                     while start < n:
