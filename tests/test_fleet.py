@@ -81,8 +81,7 @@ def test_onward_value_without_trips_or_following_trips(spark, trips_of):
     assert fleet.zone_onward_value(clean.limit(0)).collect() == []
 
 
-def test_each_refund_cancels_one_charge(trips_of, monkeypatch):
-    monkeypatch.setattr(refunds, "COPIES", 2)
+def test_each_refund_cancels_one_charge(trips_of):
     nan = float("nan")
     zero = {c: 0.0 for c in refunds.MONEY_COLUMNS}
     paid = {**zero, "fare_amount": 9.0, "tip_amount": None, "extra": nan, "VendorID": None}
@@ -92,3 +91,8 @@ def test_each_refund_cancels_one_charge(trips_of, monkeypatch):
     expected = trips.clean_trips(trips_of(*[paid] * 5, other))
     assert as_bag(refunds.net_trips(raw).collect()) == as_bag(expected.collect())
     assert refunds.net_trips(raw.limit(0)).collect() == []
+
+
+def test_matching_refunds_gathers_no_trips_in_memory(trips_of):
+    plan = refunds.net_trips(trips_of({}))._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Aggregate" not in plan
