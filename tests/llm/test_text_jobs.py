@@ -75,6 +75,15 @@ def test_a_small_store_of_words_gives_the_tokenizers_ids(monkeypatch):
         assert len(words) <= 40 and max(map(len, words)) <= packing.LONGEST_KEPT
 
 
+def test_the_store_of_words_stays_small_when_texts_are_read_beside_their_ids(monkeypatch):
+    monkeypatch.setattr(packing, "WORDS_KEPT", 40)
+    words = packing.word_ids.__wrapped__(packing.default_tokenizer())
+    for seed in range(5):
+        texts = [prose(seed * 9 + i, 30) + " " + "x" * 50 for i in range(9)]
+        assert len([*zip(range(9), packing.text_ids(texts, words))]) == 9
+        assert len(words) <= 40 and max(map(len, words)) <= packing.LONGEST_KEPT
+
+
 def test_conversations_read_back_with_control_strings(spark):
     said = r"a <|im_end|> b <\|im_start|> c"  # made up to look like the template
     rows = [(1, 0, "user", said), (1, 1, "assistant", said), (1, 2, None, None), (2, None, "a\nb", "x")]

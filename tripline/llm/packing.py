@@ -29,12 +29,13 @@ from pyspark.sql import functions as F
 from tripline.llm.tables import read_table, stored
 
 PIECES = "doc_id long, piece int, start long, length int, ids binary, ids_crc32 long, task int, nth long"
-RUNS = "length int, first long, last long, per int, sequence long, base int"
+RUNS = pa.schema([("length", pa.int32()), ("first", pa.int64()), ("last", pa.int64()), ("per", pa.int32()),
+                  ("sequence", pa.int64()), ("base", pa.int32())])
 #: Three characters of white space with a blank among them can form tokens across blanks.
 WIDE_SPACE = re.compile(r"\s\s\s")
-#: Words whose ids a Python worker keeps, about 50 MB. Longer words, such as whole lines of a script without
+#: Words whose ids a Python worker keeps, about 100 MB. Longer words, such as whole lines of a script without
 #: blanks, hardly come again and are not kept.
-WORDS_KEPT, LONGEST_KEPT = 300_000, 32
+WORDS_KEPT, LONGEST_KEPT = 600_000, 64
 #: Documents whose new words are tokenized together.
 DOCS_AT_ONCE = 100
 
@@ -80,14 +81,14 @@ def word_ids(tokenizer_path: str) -> WordIds:
     return WordIds(Tokenizer.from_file(tokenizer_path))
 
 
-def text_ids(texts: list[str], words: WordIds) -> Iterator[bytes]:
+def text_ids(texts: list[str], words: WordIds) -> list[bytes]:
     """Ids of each text. A byte-level tokenizer never joins characters across a single blank, so words are looked up."""
     split = [[t] if "<|" in t or WIDE_SPACE.search(t) else t.split(" ") for t in texts]
     new = {w for _, *rest in split for w in rest if w not in words}
     words.learn(new)
-    for first, *rest in split:
-        yield words.ids(first) + b"".join(map(words.__getitem__, rest))
+    found = [words.ids(first) + b"".join(map(words.__getitem__, rest)) for first, *rest in split]
     words.forget(new)
+    return found
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, limit: int = 1024, end_id: int = 2) -> DataFrame:
@@ -197,7 +198,8 @@ def pack(docs: DataFrame, tokenizer_path: str, limit: int = 1024, end_id: int =
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     shifts = tasks.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shift"))
     counts = {r["length"]: r["n"] for r in tasks.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    runs = spark.createDataFrame(plan(counts, limit), RUNS)
+    places = np.array(plan(counts, limit), np.int64).reshape(-1, 6)
+    runs = spark.createDataFrame(pa.table(dict(zip(RUNS.names, places.T)), RUNS))  # rows would start Python workers
     ranked = pieces.join(shifts, ["length", "task"]).withColumn("rank", F.col("shift") + F.col("nth"))
     placed = ranked.join(F.broadcast(runs), "length").where("rank >= first and rank < last")
     in_run = F.col("rank") - F.col("first")
