@@ -84,6 +84,23 @@ def test_the_store_of_words_stays_small_when_texts_are_read_beside_their_ids(mon
         assert len(words) <= 40 and max(map(len, words)) <= packing.LONGEST_KEPT
 
 
+def test_a_word_is_tokenized_once_whatever_follows_it(monkeypatch):
+    words, read = packing.word_ids.__wrapped__(packing.default_tokenizer()), []
+    tokenize = words.ids
+    monkeypatch.setattr(words, "ids", lambda text: read.append(text) or tokenize(text))
+    packing.text_ids([" " + f"{end} ".join(WORDS) + end for end in ["", ",", ".", "!\nSo", ":\n\n"]], words)
+    assert sum(map(len, read)) < 1.2 * len(" " + " ".join(WORDS))
+
+
+def test_ids_of_texts_with_any_white_space_and_marks():
+    words, rng = packing.word_ids.__wrapped__(packing.default_tokenizer()), random.Random(4)
+    # Strings made up for the test from characters that meet at the borders of tokens.
+    signs = [*"  \n\n\t\r\x1c\x85\u00a0\u2003\u3000\u200babZ'.,<|09\u00b2\u00e9\u201c\u6570\u0301", "'s", "<|endoftext|>"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 20))) for _ in range(5000)]
+    assert packing.text_ids(texts, words) == [
+        np.array(words.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+
+
 def test_conversations_read_back_with_control_strings(spark):
     said = r"a <|im_end|> b <\|im_start|> c"  # made up to look like the template
     rows = [(1, 0, "user", said), (1, 1, "assistant", said), (1, 2, None, None), (2, None, "a\nb", "x")]

@@ -13,15 +13,15 @@ all pieces of the same length.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,17 +31,15 @@ from tripline.llm.tables import read_table, stored
 PIECES = "doc_id long, piece int, start long, length int, ids binary, ids_crc32 long, task int, nth long"
 RUNS = pa.schema([("length", pa.int32()), ("first", pa.int64()), ("last", pa.int64()), ("per", pa.int32()),
                   ("sequence", pa.int64()), ("base", pa.int32())])
-#: Three characters of white space with a blank among them can form tokens across blanks.
-WIDE_SPACE = re.compile(r"\s\s\s")
-#: Words whose ids a Python worker keeps, about 100 MB. Longer words, such as whole lines of a script without
+#: Words whose ids a Python worker keeps, about 70 MB. Longer words, such as whole lines of a script without
 #: blanks, hardly come again and are not kept.
-WORDS_KEPT, LONGEST_KEPT = 600_000, 64
-#: Documents whose new words are tokenized together.
-DOCS_AT_ONCE = 100
+WORDS_KEPT, LONGEST_KEPT = 400_000, 64
+#: Bytes of text whose words are looked up together, and new words in one call of the tokenizer, slow on long texts.
+BYTES_AT_ONCE, WORDS_AT_ONCE = 1_500_000, 200
 
 
 class WordIds(dict):
-    """Token ids, as little-endian 32-bit numbers, of words that follow a blank."""
+    """Token ids, as little-endian 32-bit numbers, of words, most of which begin with a blank."""
 
     def __init__(self, tokenizer):
         super().__init__()
@@ -49,20 +47,26 @@ class WordIds(dict):
         vocabulary = tokenizer.get_vocab()
         self.after_blank = np.zeros(max(vocabulary.values()) + 1, bool)
         self.after_blank[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True  # a blank's byte
+        rule = tokenizer.pre_tokenizer
+        #: Whether texts may be tokenized word by word: ``word_starts`` knows the byte-level rule alone.
+        self.by_word = (type(rule).__name__ == "ByteLevel" and rule.use_regex and not rule.add_prefix_space
+                        and tokenizer.normalizer is None)
 
     def ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
-    def learn(self, new: set[str]) -> None:
-        """Add the ids of ``new`` words, of all at once where no white space at a word's ends could join two."""
-        plain = [w for w in new if w and w.strip() == w]
-        ids = self.ids(" " + " ".join(plain)) if plain else b""
-        starts = (4 * np.flatnonzero(self.after_blank[np.frombuffer(ids, "<u4")])).tolist()
-        if len(starts) == len(plain):
-            self.update(zip(plain, [ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)])]))
-        self.update((w, self.ids(" " + w)) for w in new if w not in self)
-
-    def forget(self, new: set[str]) -> None:
+    def learn(self, new: list[str]) -> None:
+        """Add the ids of ``new`` words, of many at once where each is a blank and characters without white space."""
+        plain = [w for w in new if w[0] == " " and w.split() == [w[1:]]]
+        for at in range(0, len(plain), WORDS_AT_ONCE):
+            some = plain[at:at + WORDS_AT_ONCE]
+            ids = self.ids("".join(some))
+            starts = (4 * np.flatnonzero(self.after_blank[np.frombuffer(ids, "<u4")])).tolist()
+            if len(starts) == len(some):
+                self.update(zip(some, [ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)])]))
+        self.update((w, self.ids(w)) for w in new if w not in self)
+
+    def forget(self, new: list[str]) -> None:
         """Drop long words, and the later half of a full store: frequent words come early."""
         for w in new:
             if len(w) > LONGEST_KEPT:
@@ -76,19 +80,59 @@ class WordIds(dict):
 @lru_cache(1)
 def word_ids(tokenizer_path: str) -> WordIds:
     """The worker's store of word ids, kept from one task to the next."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
     from tokenizers import Tokenizer
 
     return WordIds(Tokenizer.from_file(tokenizer_path))
 
 
+def word_starts(text: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """For each byte of UTF-8 texts that follow one another, whether a word starts there.
+
+    A byte-level tokenizer never joins characters across the start of a word:
+    an ASCII letter ends a word if another ASCII character follows, and of the
+    white space before other characters, the last one stands apart, a blank
+    together with what follows. ``borders`` are the places where texts start.
+    """
+    starts = np.zeros(len(text), bool)
+    letter = (text | 32) - np.uint8(97) < 26
+    starts[1:] = letter[:-1] & ~letter[1:] & (text[1:] < 128)
+    # No white space: visible ASCII characters, and others whose first byte begins none that is white space.
+    solid = (text - np.uint8(33) < 94) | (text >= 0xC3) & (text < 0xE1) | (text >= 0xE4)
+    solid[borders] = False
+    after_line = solid[1:] & (text[:-1] == 10)
+    starts[:-1] |= solid[1:] & (text[:-1] == 32) | after_line
+    starts[1:] |= after_line
+    starts[borders] = True
+    return starts
+
+
 def text_ids(texts: list[str], words: WordIds) -> list[bytes]:
-    """Ids of each text. A byte-level tokenizer never joins characters across a single blank, so words are looked up."""
-    split = [[t] if "<|" in t or WIDE_SPACE.search(t) else t.split(" ") for t in texts]
-    new = {w for _, *rest in split for w in rest if w not in words}
+    """Ids of each text. Every different word is looked up once."""
+    parts = [t.encode() for t in texts]
+    ends = np.cumsum([0, *map(len, parts)])
+    data = b"".join(parts)
+    starts = word_starts(np.frombuffer(data, np.uint8), ends[:-1][np.diff(ends) > 0])
+    for text, a, b in zip(texts, ends.tolist(), ends[1:].tolist()):
+        if not words.by_word or "<|" in text:  # may hold a special token
+            starts[a + 1:b] = False
+    places = np.append(np.flatnonzero(starts), len(data))
+    split = pa.LargeStringArray.from_buffers(
+        len(places) - 1, pa.py_buffer(places), pa.py_buffer(data)).dictionary_encode()
+    different = split.dictionary.to_numpy(zero_copy_only=False).tolist()  # faster than to_pylist
+    new = [w for w in different if w not in words]
     words.learn(new)
-    found = [words.ids(first) + b"".join(map(words.__getitem__, rest)) for first, *rest in split]
+    found = [words[w] for w in different]
     words.forget(new)
-    return found
+
+    sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    which = split.indices.to_numpy()
+    counts = sizes[which]
+    stops = np.cumsum(np.append(0, counts))
+    moved = (np.cumsum(sizes) - sizes)[which] - stops[:-1]
+    ids = np.frombuffer(b"".join(found), "<u4")[np.arange(stops[-1]) + np.repeat(moved, counts)]
+    cuts = stops[np.searchsorted(places, ends)].tolist()
+    return [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, limit: int = 1024, end_id: int = 2) -> DataFrame:
@@ -105,8 +149,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, limit: int = 1024, end_id
                             ("length", pa.int32()), ("ids", pa.binary()), ("ids_crc32", pa.int64()),
                             ("task", pa.int32()), ("nth", pa.int64())])
         for batch in batches:
-            for at in range(0, batch.num_rows, DOCS_AT_ONCE):
-                part = batch.slice(at, DOCS_AT_ONCE)
+            sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64)
+            full = np.flatnonzero(np.diff(np.cumsum(sizes) // BYTES_AT_ONCE)) + 1
+            for at, to in pairwise(sorted({0, *full.tolist(), batch.num_rows})):
+                part = batch.slice(at, to - at)
                 rows = []
                 texts = [text or "" for text in part.column(1).to_pylist()]
                 for doc_id, ids in zip(part.column(0).to_pylist(), text_ids(texts, words)):
