@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +69,28 @@ def test_corrected_months_are_restated_once(spark, trips_of, folders):
         ("2024-04", "failed", 0, 0, 0, 0)]
 
 
+def test_only_replaced_months_are_compared_record_by_record(spark, trips_of, folders):
+    landing, bronze, ledger = folders
+    for month in ("2024-01", "2024-02", "2024-03", "2024-05"):
+        deliver(trips_of({}, {"VendorID": None}, {"VendorID": None}), landing, month)
+    ingest.ingest_months(spark, *folders, ["2024-01", "2024-02", "2024-05"])
+    deliver(trips_of({}), landing, "2024-04")
+    ingest.land_month(spark, landing, bronze, "2024-04")  # a run that stopped before the ledger row
+    deliver(trips_of({"VendorID": None}, {"VendorID": 2}), landing, "2024-01", "overwrite")
+    deliver(trips_of({}).limit(0), landing, "2024-05", "overwrite")
+    later = dt.datetime.now() + dt.timedelta(days=1)
+    listing = spark.createDataFrame([(f"landing/trip-data/yellow_tripdata_{m}.parquet", later)
+                                     for m in ("2024-01", "2024-05")], LISTING)
+    got = restate.restate_corrected_months(spark, *folders, listing, [*MONTHS, "2024-04", "2024-05"])
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    scans = re.findall(r"PartitionFilters: \[(.*?)\].*?ReadSchema: struct<(\w*)", plan)
+    compared = {month for filters, column in scans if column for month in re.findall(r"\d{4}-\d\d", filters)}
+    assert compared == {"2024-01", "2024-04", "2024-05"} and not any("2024-03" in filters for filters, _ in scans)
+    assert [tuple(r) for r in got.collect()] == [
+        ("2024-01", "restated", 3, 2, 1, 2), ("2024-02", "skipped", 3, 3, 0, 0), ("2024-03", "saved", 0, 3, 3, 0),
+        ("2024-04", "saved", 1, 1, 0, 0), ("2024-05", "restated", 3, 0, 0, 3)]
+
+
 def blocked(folders):
     """A bronze path at which nothing can be written, since a file stands in its way."""
     landing, bronze, ledger = folders

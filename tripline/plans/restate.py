restate_corrected_months: compare records only of months whose rows were replaced

Symptom: The report read and digested every requested month before and after the run, also months that kept their load or had no rows before.
Evidence: On 4.0 million trips its largest stage read 5,418,522 rows, took 23 s of CPU and shuffled 200 MB of digests, though one of three months was restated.
Fix: The current loads before and after tell which months were replaced. Only their records are compared; a month that kept its load is counted without reading columns, and the rows of a newly landed month are known from landing it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1118 -> 825 s, shuffle 2.00 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 3.93 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5029 -> 3597 s, shuffle 11.99 -> 6.10 GB, spill 10.08 -> 10.11 GB, read 27.65 -> 23.61 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1058 -> 914 s, shuffle 2.00 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 3.93 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 537 -> 470 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline import schema
@@ -20,30 +20,42 @@ def restate_corrected_months(spark: SparkSession, landing_root: str, bronze: str
 
     ``listing`` tells when each landing file was modified (see ``ledger_audit``).
     Returns ``(source_month, status, rows_before, rows_after, rows_added, rows_removed)``; the last two
-    compare the copies of each record before and after. The reader of the old rows keeps to the loads
-    it found, which stay in place, so both sides are read from bronze. A second run changes nothing.
+    compare the copies of each record before and after. Only months whose rows were replaced are compared
+    record by record: one that kept its load is counted, and the rows of one that had none are known from landing it.
+    The reader of the old rows keeps to the loads it found, which stay in place, so both sides are read from
+    bronze. A second run changes nothing.
     """
     changed = ingest.ledger_audit(ingest.read_ledger(spark, ledger), listing).where("changed_since_load").select("source_month")
     corrected = {r[0] for r in changed.collect()} & set(months)
-    before = ingest.read_bronze(spark, bronze)
-    status = {r["source_month"]: r["status"] for r in
-              ingest.ingest_months(spark, landing_root, bronze, ledger, months).collect()}
+    held = ingest.current_loads(spark, bronze)
+    before = ingest.read_bronze(spark, bronze, held)
+    done = {r["source_month"]: r for r in ingest.ingest_months(spark, landing_root, bronze, ledger, months).collect()}
+    status = {month: r["status"] for month, r in done.items()}
     for month in sorted(corrected):
-        [done] = ingest.reload_month(spark, landing_root, bronze, ledger, month).collect()
-        status[month] = RESTATED if done["status"] == ingest.SAVED else done["status"]
-    after = ingest.read_bronze(spark, bronze)
-
-    def counted(rows: DataFrame, old: int, new: int) -> DataFrame:
-        asked = rows.where(F.col(schema.SOURCE_MONTH).isin(*status))
-        return asked.select("source_month", record_digest(rows, schema.RAW_TRIP_COLUMNS).alias("record"),
-                            F.lit(old).alias("old"), F.lit(new).alias("new"))
-
-    records = counted(before, 1, 0).union(counted(after, 0, 1)).groupBy("source_month", "record").agg(
+        [done[month]] = ingest.reload_month(spark, landing_root, bronze, ledger, month).collect()
+        status[month] = RESTATED if done[month]["status"] == ingest.SAVED else done[month]["status"]
+    holds = ingest.current_loads(spark, bronze)
+    after = ingest.read_bronze(spark, bronze, holds)
+
+    first, kept = {}, []
+    if held is not None:  # a table that a stream writes has no loads to tell its months apart
+        first = {m: r["rows_written"] for m, r in done.items() if m not in held and r["rows_written"] is not None}
+        kept = [m for m in status if m not in first and held.get(m) == holds.get(m)]
+    replaced = [m for m in status if m not in first and m not in kept]
+
+    def counted(rows: DataFrame, asked: list[str], record: Column, old: int, new: int) -> DataFrame:
+        return rows.where(F.col(schema.SOURCE_MONTH).isin(*asked)).select(
+            "source_month", record.alias("record"), F.lit(old).alias("old"), F.lit(new).alias("new"))
+
+    digest, none = record_digest(before, schema.RAW_TRIP_COLUMNS), F.lit(None).cast("binary")
+    records = counted(before, replaced, digest, 1, 0).union(counted(after, replaced, digest, 0, 1)).union(
+        counted(after, kept, none, 1, 1)).groupBy("source_month", "record").agg(
         F.sum("old").alias("old"), F.sum("new").alias("new"))
     nothing = F.lit(0).cast("long")
     sums = records.groupBy("source_month").agg(
         F.sum("old").alias("rows_before"), F.sum("new").alias("rows_after"),
         F.sum(F.greatest(F.col("new") - F.col("old"), nothing)).alias("rows_added"),
         F.sum(F.greatest(F.col("old") - F.col("new"), nothing)).alias("rows_removed"))
+    landed = spark.createDataFrame([(m, 0, n, n, 0) for m, n in first.items()], sums.schema)
     return spark.createDataFrame(list(status.items()), "source_month string, status string").join(
-        sums, "source_month", "left").fillna(0).orderBy("source_month")
+        sums.union(landed), "source_month", "left").fillna(0).orderBy("source_month")
