@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripline.functions import columns as C
+from tripline.functions import measures as M
 from tripline.operators import trips as T
 
 D = dt.datetime
@@ -175,3 +176,17 @@ def test_hourly_series_is_gap_free_in_any_session_zone(spark, data_root, zone):
 def test_checked_staging_columns_carry_descriptions(trips_of):
     fields = {f.name: f.metadata.get("comment") for f in T.clean_trips(trips_of({})).schema.fields}
     assert fields["pickup_location_id"] == "Zone id of the pickup; see the zone lookup" and fields["vendor_id"] is None
+
+
+def test_whole_equals_round(spark):
+    odd = [None, 0.0, -0.0, 0.5, -0.5, 1.5, 2.5, -2.5, 0.49999999999999994, -0.49999999999999994, 1.005 * 100, 1e15 + 0.5,
+           4503599627370495.5, 4503599627370497.0, 9007199254740993.0, -1e300, 5e-324, float("nan"), float("inf"), -float("inf")]
+    near_halves = F.explode(F.array(F.col("id") / 2, F.col("id") / 1000 * 100, (F.rand(5) - 0.5) * F.pow(F.lit(10.0), F.col("id") % 18)))
+    x = spark.createDataFrame([(v,) for v in odd], "x double").union(spark.range(-20000, 20000).select(near_halves))
+    both = x.select("x", C.whole("x").alias("whole"), F.round("x").alias("round"))
+    assert both.where(~F.col("whole").cast("string").eqNullSafe(F.col("round").cast("string"))).collect() == []
+
+
+def test_hundredths_of_a_trip_are_taken_without_decimal_text(spark):
+    plan = spark.range(1).select(M.cents(F.col("id") / 3), C.round2(F.col("id") / 7))._jdf.queryExecution().analyzed().toString()
+    assert "rint(" in plan.lower() and "round(" not in plan.lower()
